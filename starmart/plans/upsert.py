@@ -9,9 +9,9 @@ upsert rewrites only the days its batch touches:
    checkpointed, so ids stay fixed if a task is recomputed) and check it against the fact's declared
    rules before touching the fact. Read only the touched days (partition pruning), anti-join them
    with the batch keys, add the batch, and write the new contents of those days to a prepared folder
-   under the warehouse. A ``_READY`` marker listing the days closes the preparation.
+   under the warehouse. A ``ready.json`` marker listing the days closes the preparation.
 2. **Publish.** Overwrite exactly those day partitions from the prepared folder in one job (dynamic
-   partition overwrite), then mark the folder ``_PUBLISHED``.
+   partition overwrite), then mark the folder ``published``.
 
 A restart first republishes any prepared folder that is ready but not published, so a run stopped at
 any point finishes as one clean application. The prepared copy is kept until its publish succeeds.
@@ -38,8 +38,8 @@ from starmart.sources.warehouse import PLAY_DATE, Warehouse, storage_schema, wit
 log = logging.getLogger(__name__)
 
 KEY = ["session_id", "start_time"]
-READY = "_READY"
-PUBLISHED = "_PUBLISHED"
+READY = "ready.json"
+PUBLISHED = "published"
 
 
 @dataclass(frozen=True)
