@@ -7,6 +7,7 @@ unchanged and with the rule they break, to a quarantine table next to staging.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.schema import EVENT_QUARANTINE, SONG_QUARANTINE, STAGING_EVENTS, STAGING_SONGS
 from starmart.sources.json_records import (
@@ -130,3 +131,31 @@ def load_song_docs_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_song_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw song documents that break the staging rules, with the rule each breaks."""
     return song_quarantine(classify_song_docs(read_table(spark, source_dir, SONG_JSON)))
+
+
+DAY_MS = 86_400_000
+
+
+def batch_opened_ms(event_json: DataFrame) -> F.Column:
+    """Epoch ms of the UTC day the batch opened: the earliest date named in its file keys."""
+    day = F.to_date(F.regexp_extract(F.col("object_key"), r"(\d{4}-\d{2}-\d{2})", 1))
+    return F.unix_date(F.min(day)).cast("bigint") * F.lit(DAY_MS)
+
+
+def late_lines(good: DataFrame, opened_ms: F.Column, lateness_ms: int = DAY_MS) -> DataFrame:
+    """Good lines whose ts is more than ``lateness_ms`` before the batch opened, per UTC day of ts."""
+    from starmart.functions.calendar import utc_date
+
+    late = good.where(F.col("ts") < opened_ms - F.lit(lateness_ms))
+    return late.groupBy(utc_date("ts").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("late_lines"), F.count_if(F.col("page") == "NextSong").alias("plays")
+    )
+
+
+def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of the raw event batch much older than the batch, counted by the day they happened."""
+    event_json = read_table(spark, source_dir, EVENT_JSON)
+    paths = path_list(read_table(spark, source_dir, JSON_PATHS))
+    good = good_rows(classify_event_lines(event_json, paths), STAGING_EVENTS)
+    opened = event_json.agg(batch_opened_ms(event_json).alias("_opened"))
+    return late_lines(good.crossJoin(F.broadcast(opened)), F.col("_opened"))
