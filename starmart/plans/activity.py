@@ -22,9 +22,14 @@ ERROR_STATUS = 404
 SESSION_GAP_MS = 1_800_000
 
 
-def events_once(event_log: DataFrame) -> DataFrame:
-    """One row per (session_id, item_in_session): repeated deliveries removed."""
-    return event_log.dropDuplicates(["session_id", "item_in_session"])
+def events_once(event_log: DataFrame, where: F.Column | None = None) -> DataFrame:
+    """One row per (session_id, item_in_session): repeated deliveries removed.
+
+    Repeats are exact copies, so a row filter gives the same result before or after the dedup;
+    applying ``where`` first lets it reach the parquet scan and shrinks the shuffle.
+    """
+    rows = event_log if where is None else event_log.where(where)
+    return rows.dropDuplicates(["session_id", "item_in_session"])
 
 
 def is_play() -> F.Column:
@@ -41,7 +46,7 @@ def listeners() -> F.Column:
 
 
 def listening_time(event_log: DataFrame) -> DataFrame:
-    plays = events_once(event_log).where(is_play() & is_known_user("user_id"))
+    plays = events_once(event_log, is_play() & is_known_user("user_id"))
     return plays.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"), F.coalesce(F.sum("length"), F.lit(0.0)).alias("seconds")
     )
@@ -60,12 +65,12 @@ def session_summaries(event_log: DataFrame) -> DataFrame:
 
 
 def plays_per_location(event_log: DataFrame) -> DataFrame:
-    plays = events_once(event_log).where(is_play() & F.col("location").isNotNull())
+    plays = events_once(event_log, is_play() & F.col("location").isNotNull())
     return plays.groupBy("location").agg(F.count(F.lit(1)).alias("plays"), listeners())
 
 
 def platforms(event_log: DataFrame) -> DataFrame:
-    ev = events_once(event_log).where(F.col("user_agent").isNotNull())
+    ev = events_once(event_log, F.col("user_agent").isNotNull())
     return ev.groupBy(platform_of("user_agent").alias("platform")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct(known_user()).alias("users")
     )
@@ -97,17 +102,17 @@ def daily_users(event_log: DataFrame) -> DataFrame:
 
 
 def plays_per_level(event_log: DataFrame) -> DataFrame:
-    plays = events_once(event_log).where(is_play())
+    plays = events_once(event_log, is_play())
     return plays.groupBy("level").agg(F.count(F.lit(1)).alias("plays"), listeners())
 
 
 def plays_per_hour(event_log: DataFrame) -> DataFrame:
-    plays = events_once(event_log).where(is_play())
+    plays = events_once(event_log, is_play())
     return plays.groupBy(utc_hour("ts").alias("hour")).agg(F.count(F.lit(1)).alias("plays"), listeners())
 
 
 def plays_per_weekday(event_log: DataFrame) -> DataFrame:
-    plays = events_once(event_log).where(is_play())
+    plays = events_once(event_log, is_play())
     counts = plays.groupBy(utc_weekday("ts").cast("int").alias("weekday")).agg(F.count(F.lit(1)).alias("plays"))
     # at most seven rows: the share's denominator is a window over the aggregated result
     return counts.withColumn("share", F.col("plays") / F.sum("plays").over(Window.partitionBy()))
@@ -171,7 +176,7 @@ def repeated_events(event_log: DataFrame) -> DataFrame:
 
 def level_history(event_log: DataFrame) -> DataFrame:
     """Each user's level as validity intervals, one row per run of unchanged level."""
-    ev = events_once(event_log).where(is_known_user("user_id")).select("user_id", "ts", "session_id", "item_in_session", "level")
+    ev = events_once(event_log, is_known_user("user_id")).select("user_id", "ts", "session_id", "item_in_session", "level")
     runs = value_runs(ev, "user_id", ["ts", "session_id", "item_in_session"], "level")
     return runs.groupBy("user_id", "_run").agg(
         F.first("level").alias("level"),
@@ -182,7 +187,7 @@ def level_history(event_log: DataFrame) -> DataFrame:
 
 def gap_windows(event_log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Each user's events split into windows wherever more than ``gap_ms`` passes without an event."""
-    ev = events_once(event_log).where(is_known_user("user_id")).select("user_id", "ts", "session_id", "item_in_session", "page")
+    ev = events_once(event_log, is_known_user("user_id")).select("user_id", "ts", "session_id", "item_in_session", "page")
     marked = gap_sessions(ev, "user_id", "ts", gap_ms, order=["ts", "session_id", "item_in_session"])
     return marked.groupBy("user_id", "_run").agg(
         F.min("ts").alias("window_start"),

@@ -34,7 +34,7 @@ def approx_users_per_day(event_log: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
 
 
 def play_length_quantiles(event_log: DataFrame, qs=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    lengths = events_once(event_log).where(is_play() & F.col("length").isNotNull())
+    lengths = events_once(event_log, is_play() & F.col("length").isNotNull())
     est = lengths.agg(F.percentile_approx("length", list(qs), accuracy).alias("_v"))
     return est.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_v").alias("value")))
@@ -42,7 +42,7 @@ def play_length_quantiles(event_log: DataFrame, qs=QUANTILES, accuracy: int = QU
 
 
 def heavy_titles(event_log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    plays = events_once(event_log).where(is_play())
+    plays = events_once(event_log, is_play())
     counts = plays.where(F.col("song").isNotNull()).groupBy("song").agg(F.count(F.lit(1)).alias("_n"))
     total = plays.agg(F.count(F.lit(1)).alias("_total"))
     return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.lit(share) * F.col("_total")).select(
@@ -51,7 +51,7 @@ def heavy_titles(event_log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def listeners_per_artist(event_log: DataFrame) -> DataFrame:
-    plays = events_once(event_log).where(is_play() & F.col("artist").isNotNull())
+    plays = events_once(event_log, is_play() & F.col("artist").isNotNull())
     pairs = plays.where(is_known_user("user_id")).select("artist", "user_id").distinct()
     per_artist = pairs.groupBy("artist").agg(F.count(F.lit(1)).cast("double").alias("approx_listeners"))
     artists = plays.select("artist").distinct()

@@ -23,14 +23,14 @@ def catalogue_titles(song_records: DataFrame, *, max_broadcast_rows: int = DEFAU
 
 
 def unmatched(event_log: DataFrame, song_records: DataFrame) -> DataFrame:
-    plays = events_once(event_log).where(is_play())
+    plays = events_once(event_log, is_play())
     titles = catalogue_titles(song_records)
     missing = plays.join(titles, plays["song"] == titles["_title"], "left_anti")
     return missing.groupBy("song").agg(F.count(F.lit(1)).alias("plays"), listeners())
 
 
 def match_rates(event_log: DataFrame, song_records: DataFrame) -> DataFrame:
-    plays = events_once(event_log).where(is_play())
+    plays = events_once(event_log, is_play())
     titles = catalogue_titles(song_records)
     flagged = plays.join(titles, plays["song"] == titles["_title"], "left")
     return (

@@ -27,7 +27,7 @@ def title_transitions(event_log: DataFrame) -> DataFrame:
     The next play is found per session in (ts, item_in_session) order with the chunked sequence
     operator, so a very long session is not sorted in one task.
     """
-    plays = events_once(event_log).where(is_play()).select("session_id", "ts", "item_in_session", "song")
+    plays = events_once(event_log, is_play()).select("session_id", "ts", "item_in_session", "song")
     marked = mark_runs(plays, "session_id", ["ts", "item_in_session"], ["song"], lambda prev, cur: F.lit(False))
     return (
         marked.where(F.col("song").isNotNull() & F.col("_next").isNotNull() & F.col("_next.song").isNotNull())
@@ -37,7 +37,7 @@ def title_transitions(event_log: DataFrame) -> DataFrame:
 
 
 def transition_rank(event_log: DataFrame, *, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
-    plays = events_once(event_log).where(is_play() & F.col("song").isNotNull())
+    plays = events_once(event_log, is_play() & F.col("song").isNotNull())
     nodes = plays.select(F.col("song").alias("node")).distinct()
     ranks = pagerank(nodes, title_transitions(event_log), damping=damping, tol=tol)
     return ranks.select(F.col("node").alias("song"), "rank")

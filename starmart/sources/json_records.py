@@ -81,12 +81,16 @@ def classify(df: DataFrame, text_col: str, spec: TableSpec, paths: Sequence[str]
     reason = (
         F.when(~F.col("_object"), F.lit(MALFORMED)).when(type_bad, F.lit(TYPE)).when(length_bad, F.lit(LENGTH))
     )
-    return extracted.select(
-        *keep,
-        "_text",
+    row = F.struct(
+        *[F.col(k) for k in keep],
+        F.col("_text"),
         *[convert_text(F.col(f"_t{i}"), c.dtype).alias(c.name) for i, c in enumerate(spec.columns)],
         reason.alias("_reason"),
     )
+    # Catalyst pushes a filter on _reason through plain projections by inlining them, which would
+    # parse every document once per rule. Emitting the row through a generator keeps such filters
+    # above it, so each document is parsed exactly once.
+    return extracted.select(F.inline(F.array(row)))
 
 
 def good_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
