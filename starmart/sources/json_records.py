@@ -56,6 +56,14 @@ def path_list(json_paths: DataFrame, position: str = "position", path: str = "js
     return [r[1] for r in rows]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Parsing JSON is CPU-heavy: when the input arrives in fewer partitions than the cluster has
+    cores (one large file, say), spread it round-robin first. Inputs made of many files are left as
+    they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def classify(df: DataFrame, text_col: str, spec: TableSpec, paths: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Typed ``spec`` columns plus ``_reason`` (NULL for a good document) for every input row.
 
@@ -63,7 +71,7 @@ def classify(df: DataFrame, text_col: str, spec: TableSpec, paths: Sequence[str]
     """
     if len(paths) != len(spec.columns):
         raise ValueError(f"{spec.name}: path list has {len(paths)} entries for {len(spec.columns)} columns")
-    parsed = df.select(*keep, F.col(text_col).alias("_text"), F.try_parse_json(F.col(text_col)).alias("_v"))
+    parsed = spread(df).select(*keep, F.col(text_col).alias("_text"), F.try_parse_json(F.col(text_col)).alias("_v"))
     texts = [F.try_variant_get(F.col("_v"), F.lit(p), "string") for p in paths]
     extracted = parsed.select(
         *keep,
