@@ -70,20 +70,31 @@ def violation_counts(
 
 
 def check_rules(
-    df: DataFrame, spec: TableSpec, *, unit: str = "bytes", extra: Mapping[tuple[str, str], Column] | None = None
-) -> int:
+    df: DataFrame,
+    spec: TableSpec,
+    *,
+    unit: str = "bytes",
+    extra: Mapping[tuple[str, str], Column] | None = None,
+    also: Mapping[str, Column] | None = None,
+) -> int | tuple[int, dict]:
     """Count the rows of ``df`` and raise :class:`RuleViolation` if any breaks a rule of ``spec``.
 
     One aggregation computes the row count and every rule count together; it reads every checked
-    column, so column pruning cannot skip the check. Returns the row count.
+    column, so column pruning cannot skip the check. Returns the row count, or with ``also`` (named
+    aggregate columns computed in the same pass) the row count and those values.
     """
     conds = rule_conditions(spec, unit=unit, extra=extra)
     keys = list(conds)
-    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(conds[k]).alias(f"r{i}") for i, k in enumerate(keys)]).first()
+    more = [c.alias(f"_also_{name}") for name, c in (also or {}).items()]
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(conds[k]).alias(f"r{i}") for i, k in enumerate(keys)], *more
+    ).first()
     bad = {k: row[f"r{i}"] for i, k in enumerate(keys) if row[f"r{i}"]}
     if bad:
         raise RuleViolation(spec.name, bad)
     log.info("%s: %d rows, all declared rules hold", spec.name, row["n"])
+    if also:
+        return int(row["n"]), {name: row[f"_also_{name}"] for name in also}
     return int(row["n"])
 
 

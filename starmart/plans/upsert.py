@@ -77,13 +77,14 @@ def prepare_upsert(
 ) -> PreparedUpsert | None:
     """Step 1: number and check the batch, and write the new contents of the touched days."""
     batch = number_batch(wh, rows)
-    n = check_rules(batch, SONGPLAYS)
+    # one pass checks the rules, counts the rows and lists the touched days (at most one per day)
+    n, seen = check_rules(batch, SONGPLAYS, also={"days": F.collect_set(F.col(PLAY_DATE).cast("string"))})
     if n == 0:
         log.info("empty upsert batch; the fact is unchanged")
         return None
-    days = tuple(sorted(str(r[0]) for r in batch.select(PLAY_DATE).distinct().collect()))
+    days = tuple(sorted(seen["days"]))
     keys = batch.select(*KEY).distinct()
-    if keys.count() <= max_broadcast_rows:
+    if n <= max_broadcast_rows:  # the batch bounds its distinct keys
         keys = F.broadcast(keys)
     old = wh.read(SONGPLAYS, keep_partitions=True).where(F.col(PLAY_DATE).isin([F.lit(d).cast("date") for d in days]))
     kept = old.join(keys, KEY, "left_anti").select(*SONGPLAYS.names, PLAY_DATE)
@@ -137,10 +138,13 @@ def resume_pending(wh: Warehouse) -> int:
 def upsert_fact(wh: Warehouse, rows: DataFrame, *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> int:
     """Upsert fact rows by (session_id, start_time). Returns the batch row count.
 
-    Any interrupted earlier upsert is finished first; the prepared copy made here is removed once
-    published.
+    Any interrupted earlier upsert is finished first. Into an empty fact the batch is simply
+    appended (there is nothing to replace); otherwise it is prepared and published, and the prepared
+    copy made here is removed once published.
     """
     resume_pending(wh)
+    if wh.max_id() < 0:
+        return wh.append(SONGPLAYS, number_batch(wh, rows))
     prepared = prepare_upsert(wh, rows, max_broadcast_rows=max_broadcast_rows)
     if prepared is None:
         return 0
