@@ -64,3 +64,16 @@ def stage_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     wh.create([STAGING_SONGS])
     stage_song_records(wh, read_table(spark, source_dir, SONG_RECORDS))
     return wh.read(STAGING_SONGS)
+
+
+STAGE_EVENTS_SQL = """
+SELECT artist, auth, first_name, gender, item_in_session, last_name, length, level, location, method, page,
+       registration, session_id, song, status, ts, user_agent,
+       CASE WHEN user_id = '' THEN NULL ELSE CAST(user_id AS INTEGER) END AS user_id
+FROM event_log
+"""
+
+STAGE_SONGS_SQL = """
+SELECT num_songs, artist_id, artist_latitude, artist_longitude, artist_location, artist_name, song_id, title,
+       duration, year FROM song_records
+"""

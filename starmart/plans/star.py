@@ -116,3 +116,33 @@ __all__ = [
     "source_star_inputs",
     "with_songplay_ids",
 ]
+
+
+# Reference SQL (DuckDB) over the raw event_log and song_records tables.
+
+STAGED_EVENTS_CTE = """e AS (SELECT artist, auth, first_name, gender, item_in_session, last_name, length, level, location,
+  method, page, registration, session_id, song, status, ts, user_agent,
+  CASE WHEN user_id = '' THEN NULL ELSE CAST(user_id AS INTEGER) END AS user_id FROM event_log)"""
+
+DIM_USERS_SQL = f"""
+WITH {STAGED_EVENTS_CTE},
+m AS (SELECT user_id, max(ts) AS ts FROM e WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT e.user_id, e.first_name, e.last_name, e.gender, e.level FROM e JOIN m ON e.user_id = m.user_id AND e.ts = m.ts
+"""
+
+DIM_SONGS_SQL = """
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records WHERE song_id IS NOT NULL
+"""
+
+DIM_ARTISTS_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude,
+       artist_longitude AS longitude FROM song_records WHERE artist_id IS NOT NULL
+"""
+
+DIM_TIME_SQL = """
+WITH t AS (SELECT DISTINCT ts FROM event_log),
+d AS (SELECT ts, DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS d FROM t)
+SELECT ts AS start_time, CAST(((ts % 86400000) + 86400000) % 86400000 // 3600000 AS SMALLINT) AS hour,
+       CAST(day(d) AS SMALLINT) AS day, CAST(week(d) AS SMALLINT) AS week, CAST(month(d) AS SMALLINT) AS month,
+       CAST(year(d) AS SMALLINT) AS year, CAST(dayofweek(d) AS SMALLINT) AS weekday FROM d
+"""
