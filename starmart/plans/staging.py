@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import bad_user_id, user_id_from_text
-from starmart.operators.quality import check_rules, conform
+from starmart.operators.quality import conform
 from starmart.schema import STAGING_EVENTS, STAGING_SONGS
 from starmart.sources.tables import EVENT_LOG, SONG_RECORDS, read_table
 from starmart.sources.warehouse import Warehouse
