@@ -88,27 +88,29 @@ def pagerank(
     ranks = v.join(has_out, "node", "left").select(
         "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
     ).checkpoint()
+    dangling = ranks.agg(F.sum(F.when(~F.col("_has_out"), F.col("rank")))).first()[0] or 0.0
     for i in range(max_iter):
         rb = _maybe_broadcast(ranks, n, max_broadcast_rows)
         spread = trans.join(rb.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("_p") * F.col("rank")).alias("_in")
         )
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("_has_out"), F.col("rank"))), F.lit(0.0)).alias("_dang"))
+        base = (1.0 - damping) / n + damping * dangling / n
         new = (
             ranks.join(spread.withColumnRenamed("dst", "node"), "node", "left")
-            .crossJoin(F.broadcast(dangling))
             .select(
                 "node",
                 "_has_out",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dang") / F.lit(n))
-                ).alias("rank"),
+                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("_old"),
             )
             .checkpoint()
         )
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        # one pass gives the largest change and the rank held by nodes without out-edges
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+            F.sum(F.when(~F.col("_has_out"), F.col("rank"))).alias("dangling"),
+        ).first()
+        delta, dangling = stats["delta"], stats["dangling"] or 0.0
         ranks = new.drop("_old")
         if delta is not None and delta <= tol:
             log.info("pagerank settled after %d iterations", i + 1)

@@ -43,11 +43,10 @@ def play_length_quantiles(event_log: DataFrame, qs=QUANTILES, accuracy: int = QU
 
 def heavy_titles(event_log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     plays = events_once(event_log, is_play())
-    counts = plays.where(F.col("song").isNotNull()).groupBy("song").agg(F.count(F.lit(1)).alias("_n"))
-    total = plays.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.lit(share) * F.col("_total")).select(
-        "song", F.col("_n").cast("double").alias("approx_plays")
-    )
+    counts = plays.groupBy("song").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0  # all plays, NULL titles included
+    heavy = counts.where(F.col("song").isNotNull() & (F.col("_n") >= F.lit(share * total)))
+    return heavy.select("song", F.col("_n").cast("double").alias("approx_plays"))
 
 
 def listeners_per_artist(event_log: DataFrame) -> DataFrame:

@@ -157,5 +157,7 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     event_json = read_table(spark, source_dir, EVENT_JSON)
     paths = path_list(read_table(spark, source_dir, JSON_PATHS))
     good = good_rows(classify_event_lines(event_json, paths), STAGING_EVENTS)
-    opened = event_json.agg(batch_opened_ms(event_json).alias("_opened"))
-    return late_lines(good.crossJoin(F.broadcast(opened)), F.col("_opened"))
+    opened = event_json.agg(batch_opened_ms(event_json)).first()[0]
+    if opened is None:
+        return late_lines(good.where(F.lit(False)), F.lit(0))
+    return late_lines(good, F.lit(opened))

@@ -42,12 +42,14 @@ def stage_event_log(warehouse: Warehouse, event_log: DataFrame) -> int:
         user_id_from_text("_user_text").alias("user_id"),
         "_user_text",
     )
-    return warehouse.append(STAGING_EVENTS, typed, extra={("user_id", "type"): bad_user_id(F.col("_user_text"))})
+    return warehouse.append(
+        STAGING_EVENTS, typed, extra={("user_id", "type"): bad_user_id(F.col("_user_text"))}, cache=False
+    )
 
 
 def stage_song_records(warehouse: Warehouse, song_records: DataFrame) -> int:
     """Append the song catalogue to staging_songs after checking it. Returns the rows appended."""
-    return warehouse.append(STAGING_SONGS, staged_songs(song_records))
+    return warehouse.append(STAGING_SONGS, staged_songs(song_records), cache=False)
 
 
 def stage_events(spark: SparkSession, source_dir: str) -> DataFrame:

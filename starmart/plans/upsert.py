@@ -33,7 +33,7 @@ from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from starmart.operators.quality import check_rules
 from starmart.schema import SONGPLAYS
 from starmart.sources import files
-from starmart.sources.warehouse import PLAY_DATE, Warehouse, storage_schema, with_partition_columns
+from starmart.sources.warehouse import PLAY_DATE, Warehouse, cluster_by_time, storage_schema, with_partition_columns
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def number_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
 def append_fact(wh: Warehouse, rows: DataFrame) -> int:
     """Append fact rows without deleting anything; new ids continue above the current maximum."""
-    return wh.append(SONGPLAYS, number_batch(wh, rows))
+    return wh.append(SONGPLAYS, number_batch(wh, rows), cache=False)
 
 
 def prepare_upsert(
@@ -90,7 +90,7 @@ def prepare_upsert(
     kept = old.join(keys, KEY, "left_anti").select(*SONGPLAYS.names, PLAY_DATE)
     folder = f"{_pending_root(wh)}/{uuid.uuid4().hex}"
     prepared = PreparedUpsert(folder, days, n)
-    kept.unionByName(batch).write.partitionBy(PLAY_DATE).parquet(prepared.data)
+    cluster_by_time(kept.unionByName(batch)).write.partitionBy(PLAY_DATE).parquet(prepared.data)
     files.write_marker(wh.spark, f"{folder}/{READY}", json.dumps({"days": list(days), "batch_rows": n}))
     log.info("prepared upsert of %d rows over %d days in %s", n, len(days), folder)
     return prepared
@@ -144,7 +144,7 @@ def upsert_fact(wh: Warehouse, rows: DataFrame, *, max_broadcast_rows: int = DEF
     """
     resume_pending(wh)
     if wh.max_id() < 0:
-        return wh.append(SONGPLAYS, number_batch(wh, rows))
+        return wh.append(SONGPLAYS, number_batch(wh, rows), cache=False)
     prepared = prepare_upsert(wh, rows, max_broadcast_rows=max_broadcast_rows)
     if prepared is None:
         return 0

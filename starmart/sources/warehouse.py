@@ -42,6 +42,11 @@ def with_partition_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
+def cluster_by_time(df: DataFrame) -> DataFrame:
+    """Range-partition fact rows by (play_date, start_time) before a day-partitioned write."""
+    return df.repartitionByRange(PLAY_DATE, "start_time")
+
+
 class Warehouse:
     """A folder of star-schema tables."""
 
@@ -103,11 +108,15 @@ class Warehouse:
         unit: str = "bytes",
         extra: Mapping[tuple[str, str], Column] | None = None,
         check: bool = True,
+        cache: bool = True,
     ) -> int:
         """Check ``df`` against the declared rules of ``spec``, then append it. Returns rows appended.
 
-        The input is cached for the two passes (check, write); losing the cache only costs a
-        recomputation. On a rule violation nothing is written.
+        ``cache`` keeps a computed input between the two passes (check, write); pass False when the
+        input is a plain scan or already checkpointed, where reading it twice is cheaper than keeping
+        a copy. On a rule violation nothing is written. Rows of a day-partitioned table are
+        range-clustered by (day, start_time) first, so each task writes a contiguous slice of time
+        into one or two day folders and a busy day is spread over many tasks.
         """
         df = with_partition_columns(df, spec)
         aux = [c for c in df.columns if c.startswith("_")]  # helper columns used only by ``extra`` rules
@@ -115,15 +124,21 @@ class Warehouse:
             *[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns],
             *[F.col(p) for p in spec.partition_by],
             *aux,
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        if cache:
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n = check_rules(rows, spec, unit=unit, extra=extra) if check else rows.count()
-            writer = rows.select(*spec.names, *spec.partition_by).write.mode("append")
+            out = rows.select(*spec.names, *spec.partition_by)
+            if spec.partition_by:
+                out = cluster_by_time(out)
+            writer = out.write.mode("append")
             if spec.partition_by:
                 writer = writer.partitionBy(*spec.partition_by)
             writer.parquet(self.path(spec))
         finally:
-            rows.unpersist()
+            if cache:
+                rows.unpersist()
         log.info("appended %d rows to %s", n, spec.name)
         return n
 
