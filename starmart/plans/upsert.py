@@ -55,6 +55,12 @@ class PreparedUpsert:
         return f"{self.folder}/data"
 
 
+def delete_matching(target: DataFrame, batch_keys: DataFrame, keys: list[str] = KEY, *, broadcast: bool = False) -> DataFrame:
+    """The rows of ``target`` whose key tuple occurs in no row of ``batch_keys`` (NULLs never match)."""
+    k = batch_keys.select(*keys).distinct()
+    return target.join(F.broadcast(k) if broadcast else k, keys, "left_anti")
+
+
 def _pending_root(wh: Warehouse) -> str:
     return f"{wh.root}/_pending/{SONGPLAYS.name}"
 
@@ -83,11 +89,9 @@ def prepare_upsert(
         log.info("empty upsert batch; the fact is unchanged")
         return None
     days = tuple(sorted(seen["days"]))
-    keys = batch.select(*KEY).distinct()
-    if n <= max_broadcast_rows:  # the batch bounds its distinct keys
-        keys = F.broadcast(keys)
     old = wh.read(SONGPLAYS, keep_partitions=True).where(F.col(PLAY_DATE).isin([F.lit(d).cast("date") for d in days]))
-    kept = old.join(keys, KEY, "left_anti").select(*SONGPLAYS.names, PLAY_DATE)
+    # the batch's row count bounds its distinct keys, which decides whether they can be broadcast
+    kept = delete_matching(old, batch, broadcast=n <= max_broadcast_rows).select(*SONGPLAYS.names, PLAY_DATE)
     folder = f"{_pending_root(wh)}/{uuid.uuid4().hex}"
     prepared = PreparedUpsert(folder, days, n)
     cluster_by_time(kept.unionByName(batch)).write.partitionBy(PLAY_DATE).parquet(prepared.data)

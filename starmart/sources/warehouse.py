@@ -109,6 +109,7 @@ class Warehouse:
         extra: Mapping[tuple[str, str], Column] | None = None,
         check: bool = True,
         cache: bool = True,
+        by_position: bool = False,
     ) -> int:
         """Check ``df`` against the declared rules of ``spec``, then append it. Returns rows appended.
 
@@ -117,7 +118,14 @@ class Warehouse:
         a copy. On a rule violation nothing is written. Rows of a day-partitioned table are
         range-clustered by (day, start_time) first, so each task writes a contiguous slice of time
         into one or two day folders and a busy day is spread over many tasks.
+
+        Columns match by name; ``by_position=True`` feeds the i-th column of ``df`` into the i-th
+        declared column whatever its name (an ``INSERT INTO t SELECT ...`` without a column list).
         """
+        if by_position:
+            if len(df.columns) < len(spec.columns):
+                raise ValueError(f"{spec.name}: {len(df.columns)} columns for {len(spec.columns)} declared")
+            df = df.toDF(*spec.names, *df.columns[len(spec.columns):])
         df = with_partition_columns(df, spec)
         aux = [c for c in df.columns if c.startswith("_")]  # helper columns used only by ``extra`` rules
         rows = df.select(

@@ -131,3 +131,17 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert abs(got[v] - r[idx[v]]) < 1e-10
+
+
+def test_append_by_position_and_by_name(spark):
+    from starmart.schema import ARTISTS
+    from starmart.sources.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark, "positional")
+    wh.create([ARTISTS])
+    # the alias typo below is harmless because the insert is positional
+    typo = spark.createDataFrame([("AR1", "Ava", None, 1.0, 2.0)], "artist_id string, name string, location string, latitude double, longtitude double")
+    assert wh.append(ARTISTS, typo, by_position=True) == 1
+    reordered = spark.createDataFrame([(3.0, 4.0, "Oslo", "Dee", "AR2")], "longitude double, latitude double, location string, name string, artist_id string")
+    assert wh.append(ARTISTS, reordered) == 1
+    assert sorted(tuple(r) for r in wh.read(ARTISTS).collect()) == [("AR1", "Ava", None, 1.0, 2.0), ("AR2", "Dee", "Oslo", 4.0, 3.0)]
