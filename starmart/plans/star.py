@@ -20,7 +20,7 @@ from starmart.operators.identity import assign_identity
 from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from starmart.operators.ranking import latest_per_key
 from starmart.plans.staging import staged_events, staged_songs
-from starmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from starmart.schema import SONGPLAYS, SONGS, TIME, USERS
 from starmart.sources.tables import EVENT_LOG, SONG_RECORDS, read_table
 
 PLAY_PAGE = "NextSong"
@@ -125,19 +125,6 @@ def source_star_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
     )
 
 
-__all__ = [
-    "ARTISTS",
-    "FACT_COLUMNS",
-    "current_users",
-    "dim_artists",
-    "dim_songs",
-    "dim_time",
-    "dim_users",
-    "fact_rows",
-    "plays",
-    "source_star_inputs",
-    "with_songplay_ids",
-]
 
 
 # Reference SQL (DuckDB) over the raw event_log and song_records tables.
