@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_known_user
+from starmart.operators.joins import lookup_join
 from starmart.sources.tables import EVENT_LOG, read_table
 
 HELD_OUT_PERCENT = 35
@@ -78,9 +79,14 @@ def activity_features(events: DataFrame, pages=ACTIVITY_PAGES) -> tuple[DataFram
 
 
 def cut_before(events: DataFrame, outcome: Column) -> DataFrame:
-    """Each user's events strictly before their first ``outcome`` event (all if none)."""
-    first = events.where(outcome).groupBy("user_id").agg(F.min("ts").alias("_cutoff"))
-    return events.join(first, "user_id", "left").where(F.col("_cutoff").isNull() | (F.col("ts") < F.col("_cutoff"))).drop("_cutoff")
+    """Each user's events strictly before their first ``outcome`` event (all if none).
+
+    The cutoffs (one row per user) join every event through the size-checked lookup join, so a
+    very active user cannot overload one task.
+    """
+    first = events.where(outcome).groupBy(F.col("user_id").alias("_uid")).agg(F.min("ts").alias("_cutoff"))
+    joined = lookup_join(events, first, "user_id", "_uid", "left")
+    return joined.where(F.col("_cutoff").isNull() | (F.col("ts") < F.col("_cutoff"))).drop("_uid", "_cutoff")
 
 
 def fit_and_score(labelled: DataFrame, feature_cols: list[str], label: str) -> DataFrame:
@@ -109,16 +115,13 @@ def churn_scores(event_log: DataFrame) -> DataFrame:
 
 def upgrade_scores(event_log: DataFrame) -> DataFrame:
     events = event_log.where(is_known_user("user_id"))
-    first_level = events.groupBy("user_id").agg(F.min_by("level", F.struct("ts", "session_id", "item_in_session")).alias("_first_level"))
-    free_users = first_level.where(F.col("_first_level") == "free").select("user_id")
-    labels = (
-        events.join(free_users, "user_id")
-        .groupBy("user_id")
-        .agg(F.max(F.col("page") == "Submit Upgrade").alias("upgraded"))
-    )
-    allowed = cut_before(events.join(free_users, "user_id"), F.col("page") == "Submit Upgrade").where(
-        F.col("page") != "Submit Upgrade"
+    first_level = events.groupBy("user_id").agg(
+        F.min_by("level", F.struct("ts", "session_id", "item_in_session")).alias("_first_level")
     )
+    free_users = first_level.where(F.col("_first_level") == "free").select(F.col("user_id").alias("_uid"))
+    of_free_users = lookup_join(events, free_users, "user_id", "_uid", "inner").drop("_uid")
+    labels = of_free_users.groupBy("user_id").agg(F.max(F.col("page") == "Submit Upgrade").alias("upgraded"))
+    allowed = cut_before(of_free_users, F.col("page") == "Submit Upgrade").where(F.col("page") != "Submit Upgrade")
     feats, cols = activity_features(allowed)
     labelled = labels.join(feats, "user_id", "left").withColumn("in_training", split_flag(F.col("user_id")))
     return fit_and_score(labelled, cols, "upgraded")
