@@ -6,8 +6,9 @@ plays, so a plain shuffle join would send each hit title to a single task. Two s
 * **Broadcast** the lookup side when its row count, measured first, is within ``max_broadcast_rows``.
   The large side is then never shuffled and hot keys cost nothing.
 * Otherwise a **salted shuffle join**. Keys of the large side are counted with a partial aggregate;
-  keys holding at least ``total / max_hot_keys`` rows are hot, so at most ``max_hot_keys`` of them
-  exist (a proven bound, which is what lets the hot-key list be broadcast). Rows of hot keys are spread
+  keys holding at least ``total / max_hot_keys`` rows (and at least ``min_hot_rows``) are hot, so
+  at most ``max_hot_keys`` of them exist (a proven bound, which is what lets the hot-key list be
+  broadcast). Rows of hot keys are spread
   over ``salt_buckets`` salts by a hash of the row, and the lookup rows of hot keys are copied once per
   salt. Cold keys join as usual. Every row is kept: nothing is dropped or sampled.
 
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_MAX_HOT_KEYS = 10_000
 DEFAULT_SALT_BUCKETS = 32
+DEFAULT_MIN_HOT_ROWS = 100_000  # a key with fewer rows never strains a task
 
 
 def hot_keys(df: DataFrame, key: str, *, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, min_rows: int = 1) -> DataFrame:
@@ -52,9 +54,10 @@ def salted_join(
     *,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Shuffle join on ``left_key == right_key`` with hot keys of ``left`` spread over salts."""
-    hot = F.broadcast(hot_keys(left, left_key, max_hot_keys=max_hot_keys))
+    hot = F.broadcast(hot_keys(left, left_key, max_hot_keys=max_hot_keys, min_rows=min_hot_rows))
     left_cols = left.columns
     salted_left = (
         left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
@@ -92,6 +95,7 @@ def lookup_join(
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Join ``left`` to the lookup table ``right``; broadcast only after measuring ``right``."""
     if left_key == right_key:
@@ -100,5 +104,12 @@ def lookup_join(
     if n_right <= max_broadcast_rows:
         return left.join(F.broadcast(right), left[left_key] == right[right_key], how)
     return salted_join(
-        left, right, left_key, right_key, how, salt_buckets=salt_buckets, max_hot_keys=max_hot_keys
+        left,
+        right,
+        left_key,
+        right_key,
+        how,
+        salt_buckets=salt_buckets,
+        max_hot_keys=max_hot_keys,
+        min_hot_rows=min_hot_rows,
     )

@@ -13,6 +13,10 @@ from starmart.plans.star import fact_rows, source_star_inputs
 from tests.helpers import data_dir
 
 
+def plan_text(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def bag(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -23,7 +27,8 @@ def test_salted_join_equals_broadcast_join(spark):
     )
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4), ("k9", 5)], "rk string, v int")
     a = lookup_join(left, right, "k", "rk", "left", max_broadcast_rows=10)
-    b = lookup_join(left, right, "k", "rk", "left", max_broadcast_rows=0, salt_buckets=4, max_hot_keys=5)
+    b = lookup_join(left, right, "k", "rk", "left", max_broadcast_rows=0, salt_buckets=4, max_hot_keys=5, min_hot_rows=1)
+    assert "_salt" in plan_text(lookup_join(left, right, "k", "rk", "left", max_broadcast_rows=0, max_hot_keys=5, min_hot_rows=1))
     assert bag(a) == bag(b)
     assert a.count() == 200 * 2 + 100 + 1  # hot rows fan out to two matches; NULL key kept once
 
