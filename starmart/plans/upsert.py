@@ -74,7 +74,12 @@ def number_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def append_fact(wh: Warehouse, rows: DataFrame) -> int:
-    """Append fact rows without deleting anything; new ids continue above the current maximum."""
+    """Append fact rows without deleting anything; new ids continue above the current maximum.
+
+    An interrupted upsert is finished first, so its prepared days cannot later overwrite the rows
+    appended here.
+    """
+    resume_pending(wh)
     return wh.append(SONGPLAYS, number_batch(wh, rows), cache=False)
 
 
