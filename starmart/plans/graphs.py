@@ -50,3 +50,15 @@ def artist_coplay_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def song_transition_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return transition_rank(read_table(spark, source_dir, EVENT_LOG))
+
+
+# Reference SQL (DuckDB): components by transitive closure over artist pairs that share a session.
+ARTIST_COPLAY_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT p.session_id, s.artist_id FROM event_log p JOIN song_records s ON s.title = p.song
+  WHERE p.page = 'NextSong' AND s.artist_id IS NOT NULL),
+pairs AS (SELECT DISTINCT a.artist_id AS x, b.artist_id AS y FROM e a JOIN e b USING (session_id)),
+reach(x, y) AS (SELECT x, y FROM pairs UNION SELECT r.x, p.y FROM reach r JOIN pairs p ON r.y = p.x),
+comp AS (SELECT x AS artist_id, min(y) AS component FROM reach GROUP BY x)
+SELECT artist_id, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
