@@ -161,3 +161,78 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     if opened is None:
         return late_lines(good.where(F.lit(False)), F.lit(0))
     return late_lines(good, F.lit(opened))
+
+
+# Reference SQL (DuckDB), generated from the declared layouts. The event path list is read from the
+# json_paths table and rewritten from $['key'] to DuckDB's $."key" form.
+
+
+def _typed_sql(spec, texts: list[str]) -> tuple[list[str], str, str]:
+    """Typed column expressions, a type-failure test and a length-failure test over text columns."""
+    sql_type = {"int": "INTEGER", "bigint": "BIGINT", "smallint": "SMALLINT", "double": "DOUBLE", "string": "VARCHAR"}
+    typed, type_bad, length_bad = [], [], []
+    for c, t in zip(spec.columns, texts):
+        kind = c.dtype.simpleString()
+        if kind == "string":
+            typed.append(f"{t} AS {c.name}")
+            if c.max_bytes is not None:
+                length_bad.append(f"coalesce(strlen({t}) > {c.max_bytes}, false)")
+            continue
+        cast = f"TRY_CAST({t} AS {sql_type[kind]})"
+        if kind in ("int", "bigint", "smallint"):
+            ok = f"(regexp_full_match({t}, '[+-]?[0-9]+') AND {cast} IS NOT NULL)"
+        else:
+            ok = f"({cast} IS NOT NULL)"
+        typed.append(f"CASE WHEN {t} = '' THEN NULL ELSE {cast} END AS {c.name}")
+        type_bad.append(f"coalesce({t} <> '' AND NOT {ok}, false)")
+    return typed, " OR ".join(type_bad) or "false", " OR ".join(length_bad) or "false"
+
+
+def _classified_sql(spec, source: str, text_col: str, keep: list[str], path_exprs: list[str]) -> str:
+    texts = [f"_t{i}" for i in range(len(spec.columns))]
+    typed, type_bad, length_bad = _typed_sql(spec, texts)
+    extract = ",\n    ".join(f"CASE WHEN _obj THEN json_extract_string({text_col}, {p}) END AS {t}" for p, t in zip(path_exprs, texts))
+    return f"""
+raw AS (SELECT {', '.join(keep)}, {text_col}, coalesce(json_valid({text_col}), false)
+               AND json_type(CASE WHEN json_valid({text_col}) THEN {text_col} END) = 'OBJECT' AS _obj FROM {source}),
+ext AS (SELECT *,
+    {extract}
+  FROM raw),
+cls AS (SELECT {', '.join(keep)}, {text_col}, {', '.join(typed)},
+  CASE WHEN NOT _obj THEN 'malformed' WHEN {type_bad} THEN 'type' WHEN {length_bad} THEN 'length' END AS reason
+  FROM ext)"""
+
+
+_EVENT_PATHS = [
+    f"(SELECT regexp_replace(json_path, '^\\$\\[''(.*)''\\]$', '$.\"\\1\"') FROM json_paths WHERE position = {i + 1})"
+    for i in range(len(STAGING_EVENTS.columns))
+]
+_EVENT_CLASSIFIED = "WITH " + _classified_sql(STAGING_EVENTS, "event_json", "line", ["object_key", "line_no"], _EVENT_PATHS).strip()
+_SONG_CLASSIFIED = "WITH " + _classified_sql(
+    STAGING_SONGS, "song_json", "body", ["object_key"], [f"'$.\"{c.name}\"'" for c in STAGING_SONGS.columns]
+).strip()
+
+QUARANTINE_EVENT_LINES_SQL = f"{_EVENT_CLASSIFIED}\nSELECT object_key, line_no, line, reason FROM cls WHERE reason IS NOT NULL"
+LOAD_EVENT_LINES_LENIENT_SQL = f"{_EVENT_CLASSIFIED}\nSELECT {', '.join(STAGING_EVENTS.names)} FROM cls WHERE reason IS NULL"
+QUARANTINE_SONG_DOCS_SQL = f"{_SONG_CLASSIFIED}\nSELECT object_key, body, reason FROM cls WHERE reason IS NOT NULL"
+LOAD_SONG_DOCS_LENIENT_SQL = f"{_SONG_CLASSIFIED}\nSELECT {', '.join(STAGING_SONGS.names)} FROM cls WHERE reason IS NULL"
+
+LATE_EVENT_REPORT_SQL = f"""{_EVENT_CLASSIFIED},
+opened AS (SELECT min(CAST(regexp_extract(object_key, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE)) AS d FROM event_json),
+good AS (SELECT * FROM cls WHERE reason IS NULL)
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS event_date, count(*) AS late_lines,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM good, opened WHERE ts < (epoch(CAST(opened.d AS TIMESTAMP)) * 1000 - 86400000) GROUP BY 1
+"""
+
+UPSERT_DIM_USERS_SQL = f"""{_EVENT_CLASSIFIED},
+events AS (
+  SELECT CASE WHEN user_id = '' THEN NULL ELSE CAST(user_id AS INTEGER) END AS user_id, ts, session_id, item_in_session,
+         first_name, last_name, gender, level, 0 AS src FROM event_log
+  UNION ALL
+  SELECT user_id, ts, session_id, item_in_session, first_name, last_name, gender, level, 1 FROM cls WHERE reason IS NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, session_id DESC NULLS LAST,
+                  item_in_session DESC NULLS LAST, src DESC, first_name DESC, last_name DESC, gender DESC, level DESC) AS rn
+           FROM events WHERE user_id IS NOT NULL)
+SELECT user_id, first_name, last_name, gender, level FROM ranked WHERE rn = 1
+"""
