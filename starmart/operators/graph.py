@@ -52,7 +52,11 @@ def bipartite_components(
         pulled = e.join(group_label, "_g").groupBy("_i").agg(F.min("_gl").alias("_nl"))
         new = (
             labels.join(pulled, "_i", "left")
-            .select("_i", F.least(F.col("_l"), F.coalesce(F.col("_nl"), F.col("_l"))).alias("_l"), (F.col("_nl") < F.col("_l")).alias("_moved"))
+            .select(
+                "_i",
+                F.least(F.col("_l"), F.coalesce(F.col("_nl"), F.col("_l"))).alias("_l"),
+                (F.col("_nl") < F.col("_l")).alias("_moved"),
+            )
             .checkpoint()
         )
         moved = new.where(F.col("_moved")).count()

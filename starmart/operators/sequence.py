@@ -69,7 +69,9 @@ def mark_runs(
         .withColumn("_next_first", F.lead("_first_cur").over(ws))
         .withColumn(
             "_first_start",
-            F.when(F.col("_prev_last").isNull(), F.lit(True)).otherwise(is_break(F.col("_prev_last"), F.col("_first_cur"))),
+            F.when(F.col("_prev_last").isNull(), F.lit(True)).otherwise(
+                is_break(F.col("_prev_last"), F.col("_first_cur"))
+            ),
         )
         .withColumn(
             "_chunk_last_start",

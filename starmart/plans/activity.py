@@ -137,7 +137,10 @@ def upgrade_stages(event_log: DataFrame) -> DataFrame:
     return counts.select(
         F.inline(
             F.array(
-                *[F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("users")) for s in ("free", "upgrade_page", "submitted")]
+                *[
+                    F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("users"))
+                    for s in ("free", "upgrade_page", "submitted")
+                ]
             )
         )
     )
@@ -176,7 +179,9 @@ def repeated_events(event_log: DataFrame) -> DataFrame:
 
 def level_history(event_log: DataFrame) -> DataFrame:
     """Each user's level as validity intervals, one row per run of unchanged level."""
-    ev = events_once(event_log, is_known_user("user_id")).select("user_id", "ts", "session_id", "item_in_session", "level")
+    ev = events_once(event_log, is_known_user("user_id")).select(
+        "user_id", "ts", "session_id", "item_in_session", "level"
+    )
     runs = value_runs(ev, "user_id", ["ts", "session_id", "item_in_session"], "level")
     return runs.groupBy("user_id", "_run").agg(
         F.first("level").alias("level"),
@@ -187,7 +192,9 @@ def level_history(event_log: DataFrame) -> DataFrame:
 
 def gap_windows(event_log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Each user's events split into windows wherever more than ``gap_ms`` passes without an event."""
-    ev = events_once(event_log, is_known_user("user_id")).select("user_id", "ts", "session_id", "item_in_session", "page")
+    ev = events_once(event_log, is_known_user("user_id")).select(
+        "user_id", "ts", "session_id", "item_in_session", "page"
+    )
     marked = gap_sessions(ev, "user_id", "ts", gap_ms, order=["ts", "session_id", "item_in_session"])
     return marked.groupBy("user_id", "_run").agg(
         F.min("ts").alias("window_start"),
@@ -268,7 +275,8 @@ def sessionize_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return gap_windows(_log(spark, source_dir))
 
 
-# Reference SQL (DuckDB) for the reports above, over the raw event_log table.
+# Equivalent DuckDB SQL for the reports above, over the raw event_log table; the tests compare
+# it with the Spark jobs.
 
 _EVENTS = "ev AS (SELECT DISTINCT ON (session_id, item_in_session) * FROM event_log)"
 _DATE = "(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER))"

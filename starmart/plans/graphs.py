@@ -52,7 +52,8 @@ def song_transition_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return transition_rank(read_table(spark, source_dir, EVENT_LOG))
 
 
-# Reference SQL (DuckDB): components by transitive closure over artist pairs that share a session.
+# Equivalent DuckDB SQL (the tests compare it with the Spark job): components by transitive closure
+# over artist pairs that share a session.
 ARTIST_COPLAY_COMPONENTS_SQL = """
 WITH RECURSIVE e AS (
   SELECT DISTINCT p.session_id, s.artist_id FROM event_log p JOIN song_records s ON s.title = p.song

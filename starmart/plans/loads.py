@@ -163,8 +163,9 @@ def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_lines(good, F.lit(opened))
 
 
-# Reference SQL (DuckDB), generated from the declared layouts. The event path list is read from the
-# json_paths table and rewritten from $['key'] to DuckDB's $."key" form.
+# Equivalent DuckDB SQL, generated from the declared layouts; the tests compare it with the Spark
+# jobs. The event path list is read from the json_paths table and rewritten from $['key'] to
+# DuckDB's $."key" form.
 
 
 def _typed_sql(spec, texts: list[str]) -> tuple[list[str], str, str]:

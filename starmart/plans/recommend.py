@@ -87,7 +87,9 @@ def _block_scorer(ids: np.ndarray, vecs: np.ndarray, k: int):
                     out_i.append(ids[top])
                     out_s.append(row[top].astype(np.float64))
                 if out_u:
-                    yield pd.DataFrame({"user": np.concatenate(out_u), "item": np.concatenate(out_i), "score": np.concatenate(out_s)})
+                    yield pd.DataFrame(
+                        {"user": np.concatenate(out_u), "item": np.concatenate(out_i), "score": np.concatenate(out_s)}
+                    )
 
     return score
 

@@ -127,7 +127,8 @@ def source_star_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame,
 
 
 
-# Reference SQL (DuckDB) over the raw event_log and song_records tables.
+# Equivalent DuckDB SQL over the raw event_log and song_records tables; the tests compare it with
+# the Spark jobs.
 
 STAGED_EVENTS_CTE = """e AS (SELECT artist, auth, first_name, gender, item_in_session, last_name, length, level, location,
   method, page, registration, session_id, song, status, ts, user_agent,

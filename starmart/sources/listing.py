@@ -44,7 +44,11 @@ def folder_counts(listing: DataFrame) -> DataFrame:
     markers = listing.where(is_marker()).select(F.col("object_key").alias("folder")).distinct()
     return (
         files.join(markers, "folder", "full")
-        .select("folder", F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"), F.coalesce("total_bytes", F.lit(0)).cast("bigint").alias("total_bytes"))
+        .select(
+            "folder",
+            F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
+            F.coalesce("total_bytes", F.lit(0)).cast("bigint").alias("total_bytes"),
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL over the same parquet tables."""
+"""Helpers for comparing Spark results with DuckDB equivalent DuckDB SQL over the same parquet tables."""
 
 from __future__ import annotations
 
