@@ -150,3 +150,15 @@ def test_append_by_position_and_by_name(spark):
     reordered = spark.createDataFrame([(3.0, 4.0, "Oslo", "Dee", "AR2")], "longitude double, latitude double, location string, name string, artist_id string")
     assert wh.append(ARTISTS, reordered) == 1
     assert sorted(tuple(r) for r in wh.read(ARTISTS).collect()) == [("AR1", "Ava", None, 1.0, 2.0), ("AR2", "Dee", "Oslo", 4.0, 3.0)]
+
+
+def test_hot_keys_are_bounded(spark):
+    from starmart.operators.joins import hot_keys
+
+    # one key holds a third of the rows, the rest are spread thinly
+    rows = [("hot",)] * 3000 + [(f"k{i % 4000}",) for i in range(6000)] + [(None,)] * 50
+    df = spark.createDataFrame(rows, "k string")
+    for limit in (1, 3, 50):
+        keys = {r._hot_key for r in hot_keys(df, "k", max_hot_keys=limit).collect()}
+        assert len(keys) <= limit and "hot" in keys
+    assert hot_keys(df, "k", max_hot_keys=50, min_rows=5000).count() == 0
