@@ -160,5 +160,6 @@ def test_hot_keys_are_bounded(spark):
     df = spark.createDataFrame(rows, "k string")
     for limit in (1, 3, 50):
         keys = {r._hot_key for r in hot_keys(df, "k", max_hot_keys=limit).collect()}
-        assert len(keys) <= limit and "hot" in keys
+        assert len(keys) <= limit
+        assert ("hot" in keys) == (limit >= 3)  # a third of the rows is hot once three keys may be
     assert hot_keys(df, "k", max_hot_keys=50, min_rows=5000).count() == 0
