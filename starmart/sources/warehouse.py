@@ -9,6 +9,7 @@ its batch touches; that column is hidden on read.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark import StorageLevel
@@ -48,47 +49,74 @@ def cluster_by_time(df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """A folder of star-schema tables."""
+    """A folder of star-schema tables.
+
+    Each table is a folder of versions with a ``CURRENT`` file naming the live one
+    (``<root>/<table>/CURRENT`` -> ``<root>/<table>/v-<id>/``). Creating a table starts a new empty
+    version; dropping one clears ``CURRENT``. A version is deleted only if this object created it in
+    the same run; older versions are left in place, so dropping or resetting never removes data that
+    another run wrote.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._made: set[str] = set()
+        self._current: dict[str, str] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> Warehouse:
         """A new, empty warehouse under the session's shared folder."""
         return cls(spark, new_work_dir(spark, name))
 
+    def _pointer(self, name: str) -> str:
+        return f"{self.root}/{name}/CURRENT"
+
+    def _version(self, name: str) -> str:
+        """Name of the live version folder of table ``name`` ('' when the table does not exist)."""
+        if name not in self._current:
+            marker = self._pointer(name)
+            self._current[name] = files.read_marker(self.spark, marker).strip() if files.exists(self.spark, marker) else ""
+        return self._current[name]
+
     def path(self, table: str | TableSpec) -> str:
+        """The folder holding the live rows of ``table``."""
         name = table.name if isinstance(table, TableSpec) else table
-        return f"{self.root}/{name}"
+        version = self._version(name)
+        if not version:
+            raise FileNotFoundError(f"table {name} does not exist in {self.root}")
+        return f"{self.root}/{name}/{version}"
 
     def exists(self, spec: TableSpec) -> bool:
-        return files.exists(self.spark, self.path(spec))
+        return bool(self._version(spec.name))
 
     def create(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
         """Create the tables that are missing; existing tables keep their rows."""
         for spec in specs:
             if self.exists(spec):
                 continue
+            version = f"v-{uuid.uuid4().hex[:12]}"
             # An empty folder is an empty table: reads always pass the declared schema.
-            files.make_dirs(self.spark, self.path(spec))
-            self._made.add(spec.name)
+            files.make_dirs(self.spark, f"{self.root}/{spec.name}/{version}")
+            files.write_marker(self.spark, self._pointer(spec.name), version)
+            self._current[spec.name] = version
+            self._made.add(f"{spec.name}/{version}")
             log.info("created table %s", spec.name)
 
     def drop(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
-        """Drop tables this warehouse object created; missing tables are ignored.
+        """Drop tables; missing tables are ignored.
 
-        Tables it did not create in this run are refused rather than deleted.
+        A version this object created in the same run is deleted; an older one is only detached.
         """
         for spec in specs:
-            if not self.exists(spec):
+            version = self._version(spec.name)
+            if not version:
                 continue
-            if spec.name not in self._made:
-                raise PermissionError(f"{spec.name} was not created by this run; not deleting {self.path(spec)}")
-            files.remove_own(self.spark, self.path(spec))
-            self._made.discard(spec.name)
+            files.write_marker(self.spark, self._pointer(spec.name), "")
+            self._current[spec.name] = ""
+            if f"{spec.name}/{version}" in self._made:
+                files.remove_own(self.spark, f"{self.root}/{spec.name}/{version}")
+                self._made.discard(f"{spec.name}/{version}")
             log.info("dropped table %s", spec.name)
 
     def reset(self) -> None:
