@@ -43,8 +43,13 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a small marker file."""
-    return "\n".join(r[0] for r in spark.read.text(path).collect())
+    """The text of a small marker file (read directly, without a Spark job)."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
