@@ -68,8 +68,11 @@ def fit_factors(ratings: DataFrame, *, rank: int = 16, max_iter: int = 10, reg:
     return model.userFactors, model.itemFactors
 
 
-def _block_scorer(ids: np.ndarray, vecs: np.ndarray, k: int):
+def _block_scorer(block, k: int):
+    """Score users against one broadcast block of (ids, vectors)."""
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, vecs = block.value
         m = len(ids)
         chunk = max(1, SCORE_CELLS // max(m, 1))
         for pdf in batches:
@@ -121,7 +124,9 @@ def top_unheard(
             continue
         ids = np.array([r.id for r in rows], dtype=np.int64)
         vecs = np.array([r.features for r in rows], dtype=np.float32)
-        part = users.mapInPandas(_block_scorer(ids, vecs, k), "user int, item int, score double")
+        # shipped once per executor; it lives as long as the returned plan may be recomputed
+        block = spark.sparkContext.broadcast((ids, vecs))
+        part = users.mapInPandas(_block_scorer(block, k), "user int, item int, score double")
         candidates = part if candidates is None else candidates.unionByName(part)
     if candidates is None:
         return spark.createDataFrame([], "user int, item int, score double, rank int")
