@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.identity import assign_identity
+from starmart.operators.identity import assign_identity, stable_copy
 from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from starmart.operators.quality import check_rules
 from starmart.schema import SONGPLAYS
@@ -66,9 +66,14 @@ def _pending_root(wh: Warehouse) -> str:
 
 
 def number_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Batch fact rows with new ids above every id the fact holds, plus ``play_date``."""
-    base = wh.max_id() + 1
-    return with_partition_columns(assign_identity(rows, base, "songplay_id"), SONGPLAYS).select(
+    """Batch fact rows with new ids above every id the fact has used, plus ``play_date``.
+
+    The batch is checkpointed first, so its row count and its ids stay fixed; the id range is
+    reserved in the warehouse before anything is written.
+    """
+    stable = stable_copy(rows)
+    base = wh.reserve_ids(stable.count())
+    return with_partition_columns(assign_identity(stable, base, "songplay_id", stable=True), SONGPLAYS).select(
         *SONGPLAYS.names, PLAY_DATE
     )
 
@@ -152,7 +157,7 @@ def upsert_fact(wh: Warehouse, rows: DataFrame, *, max_broadcast_rows: int = DEF
     copy made here is removed once published.
     """
     resume_pending(wh)
-    if wh.max_id() < 0:
+    if wh.read(SONGPLAYS).isEmpty():
         return wh.append(SONGPLAYS, number_batch(wh, rows), cache=False)
     prepared = prepare_upsert(wh, rows, max_broadcast_rows=max_broadcast_rows)
     if prepared is None:

@@ -190,7 +190,19 @@ class Warehouse:
         return out
 
     def max_id(self, spec: TableSpec = SONGPLAYS, id_col: str = "songplay_id") -> int:
-        """Greatest surrogate id in the table, or -1 when it is empty (reads one column's statistics)."""
+        """Greatest surrogate id in the table, or -1 when it is empty (scans the id column)."""
         v = self.read(spec).agg(F.max(id_col)).first()[0]
         return -1 if v is None else int(v)
 
+    def reserve_ids(self, n: int, spec: TableSpec = SONGPLAYS, id_col: str = "songplay_id") -> int:
+        """Reserve ``n`` new surrogate ids and return the first.
+
+        The next free id is kept in ``<table>/NEXT_ID`` and advanced *before* the rows are written,
+        so an interrupted write can leave a gap but never reuse an id. Without that file (a table
+        written by other means) the id column is scanned once.
+        """
+        marker = f"{self.root}/{spec.name}/NEXT_ID"
+        text = files.read_marker(self.spark, marker).strip() if files.exists(self.spark, marker) else ""
+        base = int(text) if text else self.max_id(spec, id_col) + 1
+        files.write_marker(self.spark, marker, str(base + n))
+        return base
