@@ -10,6 +10,8 @@ bound equal to the partition count. The ids are dense: ``base`` to ``base + n -
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +26,23 @@ def stable_copy(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def assign_identity(df: DataFrame, base: int | Column, id_col: str, *, stable: bool = False) -> DataFrame:
+def assign_identity(
+    df: DataFrame, base: int | Column | Callable[[int], int], id_col: str, *, stable: bool = False
+) -> DataFrame:
     """Add ``id_col`` numbering the rows of ``df`` densely from ``base``.
 
-    ``stable=True`` says ``df`` is already read from files or a checkpoint; otherwise it is
-    checkpointed first.
+    ``base`` may be a function of the row count, called once the per-partition counts are known
+    (for example to reserve an id range before anything is written). ``stable=True`` says ``df`` is
+    already read from files or a checkpoint; otherwise it is checkpointed first.
     """
     src = df if stable else stable_copy(df)
     tagged = src.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    if callable(base):
+        # one row per partition: small, and fixed because the input is stable
+        per_part = counts.collect()
+        base = base(sum(r["_n"] for r in per_part))
+        counts = df.sparkSession.createDataFrame(per_part, "_pid int, _n bigint")
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     base_col = base if isinstance(base, Column) else F.lit(base)

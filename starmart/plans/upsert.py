@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.identity import assign_identity, stable_copy
+from starmart.operators.identity import assign_identity
 from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from starmart.operators.quality import check_rules
 from starmart.schema import SONGPLAYS
@@ -71,11 +71,8 @@ def number_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
     The batch is checkpointed first, so its row count and its ids stay fixed; the id range is
     reserved in the warehouse before anything is written.
     """
-    stable = stable_copy(rows)
-    base = wh.reserve_ids(stable.count())
-    return with_partition_columns(assign_identity(stable, base, "songplay_id", stable=True), SONGPLAYS).select(
-        *SONGPLAYS.names, PLAY_DATE
-    )
+    numbered = assign_identity(rows, wh.reserve_ids, "songplay_id")
+    return with_partition_columns(numbered, SONGPLAYS).select(*SONGPLAYS.names, PLAY_DATE)
 
 
 def append_fact(wh: Warehouse, rows: DataFrame) -> int:

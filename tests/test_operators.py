@@ -42,6 +42,14 @@ def test_identity_is_dense_and_distinct(spark):
     df = spark.range(0, 1003, numPartitions=5).withColumn("x", F.col("id") % 7)
     ids = [r.sid for r in assign_identity(df, 100, "sid").collect()]
     assert sorted(ids) == list(range(100, 1103))
+    seen = []
+
+    def reserve(n):  # stands in for an id reservation: records the count and starts at 7
+        seen.append(n)
+        return 7
+
+    ids = [r.sid for r in assign_identity(df.where("x > 0"), reserve, "sid").collect()]
+    assert seen == [len(ids)] and sorted(ids) == list(range(7, 7 + len(ids)))
 
 
 def brute_runs(rows, gap=None):
