@@ -9,7 +9,7 @@ and hours are UTC, computed from epoch milliseconds with integer arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import iso_week_monday, utc_date, utc_hour, utc_weekday
@@ -114,8 +114,8 @@ def plays_per_hour(event_log: DataFrame) -> DataFrame:
 def plays_per_weekday(event_log: DataFrame) -> DataFrame:
     plays = events_once(event_log, is_play())
     counts = plays.groupBy(utc_weekday("ts").cast("int").alias("weekday")).agg(F.count(F.lit(1)).alias("plays"))
-    # at most seven rows: the share's denominator is a window over the aggregated result
-    return counts.withColumn("share", F.col("plays") / F.sum("plays").over(Window.partitionBy()))
+    total = counts.agg(F.sum("plays")).first()[0] or 0  # at most seven rows to add up
+    return counts.withColumn("share", F.col("plays") / F.lit(total))
 
 
 def upgrade_stages(event_log: DataFrame) -> DataFrame:
