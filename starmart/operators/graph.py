@@ -1,9 +1,8 @@
 """Iterative graph algorithms as DataFrame joins and aggregations, with lineage cut by checkpoints.
 
 * **Connected components** of items linked through shared groups (artists linked by a session that
-  played both) run min-label propagation on the bipartite item-group graph instead of materialising
-  item pairs: a group with m items costs m edges, not m^2 pairs. Each round a group takes the least
-  label of its items and an item the least label of its groups; rounds stop when no label changes.
+  played both) link each item to its group's least item, so a group with m items costs m edges, not
+  m^2 pairs, and contract those links to stars; rounds stop when no link changes.
 * **PageRank** by power iteration over weighted edges normalised per source; nodes without out-edges
   spread their rank evenly; iteration stops when no rank moves more than the tolerance.
 
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from starmart.session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -28,45 +28,46 @@ def _maybe_broadcast(df: DataFrame, n: int, limit: int) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
-def bipartite_components(
-    edges: DataFrame,
-    item: str,
-    group: str,
-    *,
-    max_rounds: int = 100,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """(item, component): the least item id of each item's connected component.
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component): the least node of each linked node's connected component.
 
-    ``edges`` holds (item, group) pairs; two items are linked when they share a group.
+    Alternating star contraction: every node's larger neighbours, then its smaller ones, are linked to
+    the least node it sees. The distance to that node halves, so a long chain settles in a number of
+    rounds that grows with the logarithm of its length. Rows with a null end are left out.
     """
-    e = edges.select(F.col(item).alias("_i"), F.col(group).alias("_g")).where(
-        F.col("_i").isNotNull() & F.col("_g").isNotNull()
-    ).distinct().checkpoint()
-    labels = e.select("_i").distinct().withColumn("_l", F.col("_i")).checkpoint()
-    n_items = labels.count()
-    for r in range(max_rounds):
-        group_label = e.join(_maybe_broadcast(labels, n_items, max_broadcast_rows), "_i").groupBy("_g").agg(
-            F.min("_l").alias("_gl")
-        )
-        pulled = e.join(group_label, "_g").groupBy("_i").agg(F.min("_gl").alias("_nl"))
-        new = (
-            labels.join(pulled, "_i", "left")
-            .select(
-                "_i",
-                F.least(F.col("_l"), F.coalesce(F.col("_nl"), F.col("_l"))).alias("_l"),
-                (F.col("_nl") < F.col("_l")).alias("_moved"),
-            )
-            .checkpoint()
-        )
-        moved = new.where(F.col("_moved")).count()
-        labels = new.drop("_moved")
-        log.info("components round %d: %d labels moved", r + 1, moved)
-        if moved == 0:
+    shared_dir(links.sparkSession)
+    hi, lo = F.greatest(F.col(a), F.col(b)).alias("_hi"), F.least(F.col(a), F.col(b)).alias("_lo")
+    edges = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).select(hi, lo).distinct().checkpoint()
+    last, rounds = None, 0
+    while True:
+        both = edges.union(edges.select("_lo", "_hi")).toDF("_u", "_v")
+        least = both.groupBy("_u").agg(F.min("_v").alias("_m")).select("_u", F.least("_u", "_m").alias("_m"))
+        large = both.where("_v > _u").join(least, "_u").select(F.col("_v").alias("_hi"), F.col("_m").alias("_lo")).distinct()
+        root = large.groupBy("_hi").agg(F.min("_lo").alias("_m"))
+        small = large.join(root, "_hi").where("_lo <> _m").select(F.col("_lo").alias("_hi"), F.col("_m").alias("_lo"))
+        edges = small.union(root).distinct().checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("_hi", "_lo").cast("decimal(38,0)"))).first()
+        rounds += 1
+        if state == last:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("_i").alias(item), F.col("_l").alias("component"))
+        last = state
+    log.info("components settled in %d rounds", rounds)
+    return edges.union(edges.select("_lo", "_lo").distinct()).toDF("node", "component")
+
+
+def bipartite_components(edges: DataFrame, item: str, group: str) -> DataFrame:
+    """(item, component): the least item id of each item's connected component.
+
+    ``edges`` holds (item, group) pairs; two items are linked when they share a group. Each item is
+    linked to its group's least item, which gives the same components as linking all pairs.
+    """
+    e = edges.select(F.col(item).alias("_i"), F.col(group).alias("_g")).where(F.col("_i").isNotNull() & F.col("_g").isNotNull()).distinct()
+    first = e.groupBy("_g").agg(F.min("_i").alias("_first"))
+    found = connected_components(e.join(first, "_g"), "_i", "_first")
+    items = e.select("_i").distinct()
+    return items.join(found, F.col("_i") == F.col("node"), "left").select(
+        F.col("_i").alias(item), F.coalesce("component", "_i").alias("component")
+    )
 
 
 def pagerank(
