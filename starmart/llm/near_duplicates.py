@@ -20,7 +20,7 @@ from starmart.llm.hashing import split_words, window_set
 from starmart.operators.graph import connected_components
 
 SKETCH = 64
-CELLS = 1 << 20  # counters for how common retained values are; they set an order, not a result
+CELLS = 1 << 19  # counters for how common retained values are; they set an order, not a result
 
 
 def needed_overlap(size: int, percent: int, k: int = SKETCH) -> int:
@@ -64,9 +64,9 @@ def inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
     document of a group of variants has the largest.
     """
     cell = F.col("v").bitwiseAND(F.lit(CELLS - 1)).cast("int")
-    counted = classes.select(F.explode("sketch").alias("v")).groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    counted = classes.select(F.explode("sketch").alias("v")).groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).toArrow()
     counts = np.zeros(CELLS, np.int64)
-    counts[counted["cell"].to_numpy(int)] = counted["n"].to_numpy(np.int64)
+    counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
     shared = classes.sparkSession.sparkContext.broadcast(counts)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
