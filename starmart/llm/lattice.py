@@ -226,5 +226,5 @@ def _most_common(scored: DataFrame, limit: int) -> dict[bytes, tuple[int, float,
         lowest, taken = r.c, taken + r["count"]
     if lowest is None:
         return {}
-    rows = scored.where(size_class >= lowest).select("word", (F.col("n_train") > 0).cast("int"), "base", "lattice").collect()
-    return {bytes(w): (known, base, lattice) for w, known, base, lattice in rows}
+    top = scored.where(size_class >= lowest).select("word", (F.col("n_train") > 0).cast("int").alias("known"), "base", "lattice").toArrow()
+    return dict(zip(top["word"].to_pylist(), zip(*[top[c].to_pylist() for c in ("known", "base", "lattice")])))
