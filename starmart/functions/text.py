@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+NUMBER_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,9 +61,10 @@ def convert_text(c: Column | str, dtype: T.DataType) -> Column:
         return c
     blank = c.isNull() | (c == F.lit(""))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return F.when(~blank & c.rlike(INTEGER_TEXT), c.try_cast(dtype))
+        number = c.try_cast(T.DecimalType(38, 9))
+        return F.when(~blank & c.rlike(NUMBER_TEXT) & (number == F.floor(number)), number.try_cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(~blank, c.try_cast(dtype))
+        return F.when(~blank & c.rlike(NUMBER_TEXT), c.try_cast(dtype))
     raise TypeError(f"no text conversion to {dtype}")
 
 

@@ -14,6 +14,7 @@ their measured size allows.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,6 @@ def pagerank(
     *,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iter: int = 1000,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """(node, rank) by power iteration. ``nodes`` has ``node``; ``edges`` has ``src``, ``dst``,
@@ -94,7 +94,7 @@ def pagerank(
         "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out"), F.lit(1.0 / n).alias("rank")
     ).checkpoint()
     dangling = ranks.agg(F.sum(F.when(~F.col("_has_out"), F.col("rank")))).first()[0] or 0.0
-    for i in range(max_iter):
+    for i in count():
         rb = _maybe_broadcast(ranks, n, max_broadcast_rows)
         spread = trans.join(rb.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("_p") * F.col("rank")).alias("_in")
@@ -120,6 +120,4 @@ def pagerank(
         if delta is not None and delta <= tol:
             log.info("pagerank settled after %d iterations", i + 1)
             break
-    else:
-        raise RuntimeError(f"pagerank did not settle in {max_iter} iterations")
     return ranks.select("node", "rank")

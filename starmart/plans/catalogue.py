@@ -25,17 +25,19 @@ def catalogue_titles(song_records: DataFrame, *, max_broadcast_rows: int = DEFAU
 def unmatched(event_log: DataFrame, song_records: DataFrame) -> DataFrame:
     plays = events_once(event_log, is_play())
     titles = catalogue_titles(song_records)
-    missing = plays.join(titles, plays["song"] == titles["_title"], "left_anti")
-    return missing.groupBy("song").agg(F.count(F.lit(1)).alias("plays"), listeners())
+    # one row per title before the join, so a popular or missing title is not a hot key
+    songs = plays.groupBy("song").agg(F.count(F.lit(1)).alias("plays"), listeners())
+    return songs.join(titles, songs["song"] == titles["_title"], "left_anti")
 
 
 def match_rates(event_log: DataFrame, song_records: DataFrame) -> DataFrame:
     plays = events_once(event_log, is_play())
     titles = catalogue_titles(song_records)
-    flagged = plays.join(titles, plays["song"] == titles["_title"], "left")
+    songs = plays.groupBy(utc_date("ts").alias("event_date"), "song").agg(F.count(F.lit(1)).alias("_n"))
+    flagged = songs.join(titles, songs["song"] == titles["_title"], "left")
     return (
-        flagged.groupBy(utc_date("ts").alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("plays"), F.count("_title").alias("matched"))
+        flagged.groupBy("event_date")
+        .agg(F.sum("_n").alias("plays"), F.coalesce(F.sum(F.when(F.col("_title").isNotNull(), F.col("_n"))), F.lit(0)).alias("matched"))
         .withColumn("match_rate", F.col("matched") / F.col("plays"))
     )
 

@@ -62,7 +62,8 @@ def delete_matching(target: DataFrame, batch_keys: DataFrame, keys: list[str] =
 
 
 def _pending_root(wh: Warehouse) -> str:
-    return f"{wh.root}/_pending/{SONGPLAYS.name}"
+    """Prepared work belongs to one version of the fact: after a reset it is never published."""
+    return f"{wh.root}/_pending/{SONGPLAYS.name}/{wh.path(SONGPLAYS).rsplit('/', 1)[-1]}"
 
 
 def number_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,13 +35,19 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file (overwriting one left by an interrupted attempt)."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
+    """Write a small marker file. It replaces an older one in one step, so a reader or a restart sees
+    either text, never an empty file."""
+    fs, new = _fs_path(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(new, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm = spark.sparkContext._jvm
+    options = spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 1)
+    options[0] = getattr(jvm, "org.apache.hadoop.fs.Options$Rename").OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

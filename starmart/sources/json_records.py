@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import conversion_failed, convert_text, utf8_bytes
 from starmart.schema import TableSpec
 
+END = "end-of-record"
 MALFORMED = "malformed"
 TYPE = "type"
 LENGTH = "length"
@@ -71,12 +72,15 @@ def classify(df: DataFrame, text_col: str, spec: TableSpec, paths: Sequence[str]
     """
     if len(paths) != len(spec.columns):
         raise ValueError(f"{spec.name}: path list has {len(paths)} entries for {len(spec.columns)} columns")
-    parsed = spread(df).select(*keep, F.col(text_col).alias("_text"), F.try_parse_json(F.col(text_col)).alias("_v"))
-    texts = [F.try_variant_get(F.col("_v"), F.lit(p), "string") for p in paths]
+    # the parser stops after one value, so the text is parsed as the first of two array elements
+    whole = F.concat(F.lit("["), F.col(text_col), F.lit(f',"{END}"]'))
+    parsed = spread(df).select(*keep, F.col(text_col).alias("_text"), F.try_parse_json(whole).alias("_v"))
+    texts = [F.try_variant_get(F.col("_v"), F.lit(p.replace("$", "$[0]", 1)), "string") for p in paths]
+    complete = (F.try_variant_get("_v", F.lit("$[1]"), "string") == END) & F.schema_of_variant(F.try_variant_get("_v", F.lit("$[0]"), "variant")).startswith("OBJECT")
     extracted = parsed.select(
         *keep,
         "_text",
-        (F.col("_v").isNotNull() & F.schema_of_variant(F.col("_v")).startswith("OBJECT")).alias("_object"),
+        F.coalesce(complete, F.lit(False)).alias("_object"),
         *[t.alias(f"_t{i}") for i, t in enumerate(texts)],
     )
     type_bad: Column = F.lit(False)

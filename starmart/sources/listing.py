@@ -20,7 +20,7 @@ def is_marker() -> F.Column:
 
 def folder_of(key: F.Column) -> F.Column:
     """The key up to and including its last '/', or '' for a key with none."""
-    return F.regexp_extract(key, r"^(.*/)", 1)
+    return F.regexp_extract(key, r"(?s)^(.*/)", 1)
 
 
 def manifest(listing: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.calendar import utc_date
-from starmart.operators.quality import check_rules
+from starmart.operators.quality import check_rules, rule_conditions
 from starmart.schema import ALL_TABLES, SONGPLAYS, TableSpec
 from starmart.session import new_work_dir
 from starmart.sources import files
@@ -178,6 +180,15 @@ class Warehouse:
         log.info("appended %d rows to %s", n, spec.name)
         return n
 
+    def set_aside(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` that keep the declared rules of ``spec``; the others go to its quarantine."""
+        conds = [cond for (column, _), cond in rule_conditions(spec).items() if column in df.columns]
+        if not conds:
+            return df
+        broken = reduce(or_, conds)
+        df.where(broken).write.mode("append").parquet(f"{self.root}/_quarantine/{spec.name}")
+        return df.where(~broken)
+
     def counts(self, specs: Iterable[TableSpec] = ALL_TABLES) -> DataFrame:
         """(table_name, n_rows) for each table, as one lazy DataFrame."""
         parts = [
