@@ -31,12 +31,10 @@ NUMBER, UNIT, NAME = np.uint64(1), np.uint64(2), np.uint64(3)
 class _Tokens(dict):
     """Number of each word in tables of its placeholder or hash, capital letter and sentence end."""
 
-    def __init__(self) -> None:
-        self.reset()
+    SIZE = 500_000
 
-    def reset(self) -> None:
-        self.clear()
-        self.codes, self.capital, self.ends = [], [], []
+    def __init__(self) -> None:
+        self.codes, self.capital, self.ends = (np.zeros(self.SIZE, kind) for kind in (np.uint64, bool, bool))
 
     def __missing__(self, word: str) -> int:
         core = re.sub(r"^\W+|\W+$", "", word)
@@ -47,10 +45,10 @@ class _Tokens(dict):
             code = 2
         else:
             code = xxhash.xxh3_64_intdigest(small) | 4
-        self.codes.append(code)
-        self.capital.append(code > 3 and core[:1].isupper())
-        self.ends.append(word.rstrip("\"')]")[-1:] in (".", "!", "?", ":"))
-        self[word] = number = len(self.codes) - 1
+        number = self[word] = len(self)
+        self.codes[number] = code
+        self.capital[number] = code > 3 and core[:1].isupper()
+        self.ends[number] = word.rstrip("\"')]")[-1:] in (".", "!", "?", ":")
         return number
 
 
@@ -61,16 +59,15 @@ def canonical(text: str | None) -> tuple[list[str], np.ndarray]:
     """Words of a text and their template: placeholders 1 (number), 2 (unit), 3 (name) or a word's hash.
 
     A name is a capitalised word inside a sentence."""
-    words = (text or "").split()
-    if len(_tokens) > 500_000:
-        _tokens.reset()
-    at = np.fromiter(map(_tokens.__getitem__, words), np.int64, len(words))
-    if not len(at):
-        return words, np.zeros(0, np.uint64)
-    used, place = np.unique(at, return_inverse=True)
-    pick = lambda table, kind: np.array([table[i] for i in used], kind)[place]
-    starts = np.concatenate([[True], pick(_tokens.ends, bool)[:-1]])
-    return words, np.where(pick(_tokens.capital, bool) & ~starts, NAME, pick(_tokens.codes, np.uint64))
+    words, codes, ended = (text or "").split(), [], True
+    for part in range(0, len(words), _Tokens.SIZE // 2):
+        some = words[part : part + _Tokens.SIZE // 2]
+        if len(_tokens) + len(some) > _Tokens.SIZE:
+            _tokens.clear()
+        at = np.fromiter(map(_tokens.__getitem__, some), np.int64, len(some))
+        starts, ended = np.concatenate([[ended], _tokens.ends[at[:-1]]]), _tokens.ends[at[-1]]
+        codes.append(np.where(_tokens.capital[at] & ~starts, NAME, _tokens.codes[at]))
+    return words, np.concatenate(codes) if codes else np.zeros(0, np.uint64)
 
 
 def template_windows(text: str | None, size: int) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:

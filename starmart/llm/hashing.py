@@ -46,8 +46,8 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     n = max(1, len(hashes) - size + 1)
     total = np.zeros(n, np.uint64)
     for i in range(min(size, len(hashes))):
-        total = scramble(total * _MULTIPLIER + hashes[i : i + n])
-    return total
+        total = total * _MULTIPLIER + hashes[i : i + n]
+    return scramble(total)
 
 
 def window_set(words: Sequence[bytes], size: int) -> np.ndarray:

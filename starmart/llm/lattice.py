@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
-from math import exp, log, log10
+from math import exp, log, log1p, log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,35 +40,48 @@ def prefix_table(log_probs: dict[bytes, float]) -> dict[bytes, float | None]:
 
 def _add(a: float, b: float) -> float:
     """log(exp(a) + exp(b))"""
-    return a + log(1 + exp(b - a)) if a >= b else b + log(1 + exp(a - b))
+    return a + log1p(exp(b - a)) if a >= b else b + log1p(exp(a - b))
 
 
-def forward(word: bytes, table: dict[bytes, float | None]) -> tuple[list[float], list[tuple[int, int, float]]]:
-    """Log-probability of reaching each position over all segmentations, and the pieces used as edges."""
+def forward(word: bytes, table: dict[bytes, float | None], edges: list[tuple[int, int, float]] | None = None) -> list[float]:
+    """Log-probability of reaching each position over all segmentations; the last is the word's.
+
+    The pieces used are added to ``edges``."""
     text = WORD_START + word
     size = len(text)
     reach: list[float | None] = [0.0, *[None] * size]
-    edges = []
     for i in range(size):
         here = reach[i]
+        if here is None:
+            continue
         for j in range(i + 1, size + 1):
             piece = text[i:j]
             if piece not in table:
                 break
             p = table[piece]
             if p is not None:
-                edges.append((i, j, p))
-                reach[j] = here + p if reach[j] is None else _add(reach[j], here + p)
-    return reach, edges
+                new, old = here + p, reach[j]
+                if old is None:
+                    reach[j] = new
+                elif old >= new:
+                    reach[j] = old + log1p(exp(new - old))
+                else:
+                    reach[j] = new + log1p(exp(old - new))
+                if edges is not None:
+                    edges.append((i, j, p))
+    return reach
 
 
 def expected_pieces(word: bytes, times: int, table: dict[bytes, float | None], into: dict[bytes, float]) -> None:
     """Add how often each piece is expected in ``times`` uses of ``word``."""
-    reach, edges = forward(word, table)
+    edges: list[tuple[int, int, float]] = []
+    reach = forward(word, table, edges)
     text, size = WORD_START + word, len(reach) - 1
     back: list[float | None] = [*[None] * size, 0.0]
     total = reach[size]
     for i, j, p in reversed(edges):
+        if back[j] is None:
+            continue
         after = p + back[j]
         back[i] = after if back[i] is None else _add(back[i], after)
         piece = text[i:j]
@@ -160,7 +173,7 @@ def score_texts(docs: DataFrame, held_out, work_dir: str, vocabulary: str | None
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = prefix_table(shared.value)
         for batch in batches:
-            values = [forward(w, table)[0][-1] / log(10) for w in batch.column("word").to_pylist()]
+            values = [forward(w, table)[-1] / log(10) for w in batch.column("word").to_pylist()]
             base = [log10(c + 0.5) - norm for c in batch.column("n_train").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("word"), batch.column("n_train"), batch.column("n_all"), pa.array(base, pa.float64()), pa.array(values, pa.float64())],

@@ -107,7 +107,7 @@ def test_archives_round_trip(spark):
 
 def test_lattice_sums_over_all_segmentations():
     table = prefix_table({p: math.log(q) for p, q in {"\N{LOWER ONE EIGHTH BLOCK}".encode(): 0.5, b"a": 0.2, b"b": 0.1, b"ab": 0.05}.items()})
-    assert math.isclose(math.exp(forward(b"ab", table)[0][-1]), 0.5 * (0.2 * 0.1 + 0.05))
+    assert math.isclose(math.exp(forward(b"ab", table)[-1]), 0.5 * (0.2 * 0.1 + 0.05))
 
 
 def test_scores(spark, docs):
