@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schema import EVENT_QUARANTINE, SONG_QUARANTINE, STAGING_EVENTS, STAGING_SONGS
+from starmart.session import shared_dir
 from starmart.sources.json_records import (
     bad_rows,
     cached,
@@ -82,6 +83,19 @@ def good_event_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return good_rows(classify_event_lines(read_table(spark, source_dir, EVENT_JSON), paths), STAGING_EVENTS)
 
 
+def event_lines_with_quarantine(wh: Warehouse, event_json: DataFrame, json_paths: DataFrame) -> DataFrame:
+    """The good event lines, after the bad ones were written to the quarantine table of ``wh``.
+
+    Lines that are already there, from an earlier attempt at the same batch, are not added again.
+    The parsed batch is checkpointed, so each line is parsed for both only once."""
+    shared_dir(wh.spark)
+    classified = classify_event_lines(event_json, path_list(json_paths)).checkpoint()
+    wh.create([EVENT_QUARANTINE])
+    new = event_quarantine(classified).join(wh.read(EVENT_QUARANTINE).select("object_key", "line_no"), ["object_key", "line_no"], "left_anti")
+    wh.append(EVENT_QUARANTINE, new.select(*EVENT_QUARANTINE.names), check=False)
+    return good_rows(classified, STAGING_EVENTS)
+
+
 def good_song_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The good raw song documents, typed as staging_songs (lazy, nothing written)."""
     return good_rows(classify_song_docs(read_table(spark, source_dir, SONG_JSON)), STAGING_SONGS)

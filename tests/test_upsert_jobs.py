@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import builds
-from starmart.plans.loads import good_event_lines, good_song_docs
+from starmart.plans.loads import event_lines_with_quarantine, good_event_lines, good_song_docs, quarantine_event_lines
 from starmart.plans.star import fact_rows, source_star_inputs
+from starmart.schema import EVENT_QUARANTINE
+from starmart.sources.tables import read_table
+from starmart.sources.warehouse import Warehouse
 from tests.helpers import data_dir
 
 SRC = data_dir("sf0.001")
@@ -65,3 +68,12 @@ def test_current_users(spark):
                 best[r.user_id] = (k, (r.user_id, r.first_name, r.last_name, r.gender, r.level))
     got = sorted(tuple(r) for r in builds.upsert_dim_users(spark, SRC).collect())
     assert got == sorted(v[1] for v in best.values())
+
+
+def test_bad_lines_are_quarantined_once(spark):
+    wh = Warehouse.fresh(spark, "quarantine")
+    for _ in range(2):
+        good = event_lines_with_quarantine(wh, read_table(spark, SRC, "event_json"), read_table(spark, SRC, "json_paths"))
+    bag = lambda df: sorted(repr(tuple(r)) for r in df.collect())
+    assert bag(good) == bag(good_event_lines(spark, SRC))
+    assert bag(wh.read(EVENT_QUARANTINE)) == bag(quarantine_event_lines(spark, SRC))
