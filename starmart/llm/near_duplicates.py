@@ -13,14 +13,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starmart.llm.hashing import split_words, window_set
+from starmart.llm.hashing import scramble, split_words, window_set
 from starmart.operators.graph import connected_components
 
 SKETCH = 64
 CELLS = 1 << 19  # counters for how common retained values are; they set an order, not a result
+SIZE_STEP = 1.02  # sets whose sizes differ by less are in one class of size
 
 
 def needed_overlap(size: int, percent: int, k: int = SKETCH) -> int:
@@ -55,6 +56,13 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>")
 
 
+def _cell_counts(by_cell: GroupedData) -> np.ndarray:
+    counted = by_cell.agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    return counts
+
+
 def inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
     """(value, digest, weight): the retained values by which similar sets must meet.
 
@@ -64,10 +72,7 @@ def inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
     document of a group of variants has the largest.
     """
     cell = F.col("v").bitwiseAND(F.lit(CELLS - 1)).cast("int")
-    counted = classes.select(F.explode("sketch").alias("v")).groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
-    counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-    shared = classes.sparkSession.sparkContext.broadcast(counts)
+    shared = classes.sparkSession.sparkContext.broadcast(_cell_counts(classes.select(F.explode("sketch").alias("v")).groupBy(cell.alias("cell"))))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
@@ -125,11 +130,63 @@ def with_heads(lists: DataFrame) -> DataFrame:
     return lists.join(heads.select("value", F.col("_head.digest").alias("head")), "value").select("value", "digest", "head")
 
 
+def close_in_size(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of digests that can be similar, x from the rows of ``sets`` with ``asks``.
+
+    ``sets`` has digest, part, asks and shingles. In any common order of windows, two similar sets share one
+    of their first few; how few follows from both sizes, so sets meet by window and by class of size. Rare
+    windows come first. A variant that is too far from its group's common text has enough windows of its own
+    to fill these places, and meets only sets that share those. Pairs within a part are left out.
+    """
+    share = percent / 100
+    cell = F.col("v").bitwiseAND(F.lit(CELLS - 1)).cast("int")
+    shared = sets.sparkSession.sparkContext.broadcast(_cell_counts(sets.select(F.explode("shingles").alias("v")).groupBy(cell.alias("cell"))))
+    size_class = lambda n: math.floor(math.log(n) / math.log(SIZE_STEP))
+
+    def places(size: int, asks: bool) -> list[tuple[int, int]]:
+        """(class of size, windows to look at) for one set."""
+        if not asks:
+            return [(size_class(size), size - math.ceil(share * size - 1e-9) + 1)]
+        low, high = max(1, math.ceil(share * size - 1e-9)), math.floor(size / share + 1e-9)
+        least = lambda c: max(low, math.floor(SIZE_STEP**c))
+        return [(c, size - math.ceil(share / (1 + share) * (size + least(c)) - 1e-9) + 1) for c in range(size_class(low), size_class(high) + 1)]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = shared.value
+        for batch in batches:
+            shingles = batch.column("shingles")
+            for i, (digest, part, asks) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("digest", "part", "asks")])):
+                v = shingles[i].values.to_numpy()
+                ordered = v[np.lexsort((v, common[v & (CELLS - 1)]))].view(np.uint64)
+                for role in (False, True) if asks else (False,):
+                    chosen = [(c, min(n, len(v))) for c, n in places(len(v), role) if n > 0]
+                    at = np.concatenate([np.arange(n) for _, n in chosen])
+                    classes = np.repeat(np.array([c for c, _ in chosen], np.uint64), [n for _, n in chosen])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(scramble(ordered[at] + classes).view(np.int64)),
+                            pa.array(len(v) - at, pa.int32()),
+                            pa.array(np.full(len(at), len(v)), pa.int32()),
+                            pa.array([digest], pa.binary()).take(pa.array(np.zeros(len(at), np.int64))),
+                            pa.array([part], pa.binary()).take(pa.array(np.zeros(len(at), np.int64))),
+                            pa.array(np.full(len(at), role), pa.bool_()),
+                        ],
+                        names=["key", "rest", "size", "digest", "part", "asks"],
+                    )
+
+    entries = sets.select("digest", "part", "asks", "shingles").mapInArrow(choose, "key long, rest int, size int, digest binary, part binary, asks boolean")
+    x = entries.where("asks").select("key", F.col("rest").alias("x_rest"), F.col("size").alias("x_size"), F.col("digest").alias("x"), F.col("part").alias("x_part"))
+    y = entries.where("not asks").select("key", F.col("rest").alias("y_rest"), F.col("size").alias("y_size"), F.col("digest").alias("y"), F.col("part").alias("y_part"))
+    # the first window that two sets share has all others behind it
+    enough = (100 + percent) * F.least("x_rest", "y_rest") >= percent * (F.col("x_size") + F.col("y_size"))
+    return x.join(y, (x["key"] == y["key"]) & (F.col("x_part") != F.col("y_part")) & enough).select("x", "y")
+
+
 def linked_groups(lists: DataFrame, sets: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(node, component) of the members of ``lists`` (value, digest, head) that are similar to another.
 
     Members are first compared with their list's head only. Those outside the largest component that this
-    gives a list are then compared with the members in other components.
+    gives a list are then compared with sets in other components, found by ``close_in_size``.
     """
     ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     stars = lists.where("digest <> head").select(*ordered("digest", "head")).distinct()
@@ -140,13 +197,10 @@ def linked_groups(lists: DataFrame, sets: DataFrame, percent: int, stored: Calla
     part = stored(part, "parts")
     sizes = part.groupBy("value", "part").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy(F.col("value").alias("_value")).agg(F.max(F.struct("n", "part")).alias("_top"), F.count(F.lit(1)).alias("_parts")).where("_parts > 1")
-    open_lists = part.join(largest, F.col("value") == F.col("_value")).select("value", "digest", "head", "part", (F.col("part") == F.col("_top.part")).alias("top"))
-    open_lists = stored(open_lists, "open_lists")
-    left = open_lists.where("not top and digest <> head").select("value", F.col("digest").alias("x"), F.col("part").alias("x_part"))
-    right = open_lists.where("digest <> head").select("value", F.col("digest").alias("y"), F.col("part").alias("y_part"), "top")
-    rest = left.join(right, "value").where("x_part <> y_part and (top or x < y)").select(*ordered("x", "y")).distinct()
-    rest = rest.join(stars, ["a", "b"], "left_anti")
-    more = stored(confirmed(rest, sets, percent), "more_links")
+    asks = (F.col("part") != F.col("_top.part")) & (F.col("digest") != F.col("head"))
+    members = part.where("digest <> head").join(largest, F.col("value") == F.col("_value")).groupBy("digest").agg(F.first("part").alias("part"), F.max(asks).alias("asks"))
+    rest = close_in_size(stored(members.join(sets, "digest"), "open_sets"), percent).select(*ordered("x", "y")).distinct()
+    more = stored(confirmed(rest.join(stars, ["a", "b"], "left_anti"), sets, percent), "more_links")
 
     return connected_components(links.union(more), "a", "b")
 
@@ -161,7 +215,8 @@ def near_duplicates(docs: DataFrame, work_dir: str, words: int = 5, percent: int
     nothing. Rows with a null doc_id take part in groups, but never give a group its id.
 
     Equal sets are one class from the start. In every inverted list, members are first compared with
-    the most typical one only; what this leaves in different components is then compared pair by pair.
+    the most typical one only; what this leaves in different components is then compared with the sets
+    that share its rarest windows.
     Intermediate tables are written under ``work_dir``.
     """
     spark = docs.sparkSession

@@ -64,6 +64,19 @@ def test_near_duplicates(spark, docs):
     assert {tuple(r) for r in near_duplicates(docs, new_work_dir(spark, "t"), 3, 85).collect()} == want
 
 
+def test_near_duplicates_far_from_the_common_text(spark):
+    """Many variants of one text are too far from it; some of them have close variants, longer or shorter ones too."""
+    far = [variant(BASE, 5 + i % 12) for i in range(150)]
+    near = [variant(t, i % 3) for i, t in enumerate(far[::5])]
+    cut = [" ".join(BASE.split(" ")[: 60 + i]) for i in range(0, 60, 3)]
+    texts = [*far, *near, *cut, *[f"{t} {sentence(3)}" for t in far[::10]]]
+    words = [split_words(t) for t in texts]
+    want = dict(enumerate(groups([{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in words], 85)))
+    assert 20 < len(set(want.values())) < len(texts) - 20
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(rows, new_work_dir(spark, "t"), 3, 85).collect()} == want
+
+
 def test_repeated_paragraphs(spark, docs):
     places = [(i, n, split_words(line)) for i, t in enumerate(TEXTS) for n, line in enumerate((t or "").split("\n")) if len(line.split()) >= 20]
     leader = groups([{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for _, _, w in places], 80)
