@@ -22,6 +22,7 @@ from starmart.operators.graph import connected_components
 SKETCH = 64
 CELLS = 1 << 19  # counters for how common retained values are; they set an order, not a result
 SIZE_STEP = 1.02  # sets whose sizes differ by less are in one class of size
+SHORT_LIST = 16  # up to so many members, comparing all costs less than looking for close ones
 
 
 def needed_overlap(size: int, percent: int, k: int = SKETCH) -> int:
@@ -186,7 +187,8 @@ def linked_groups(lists: DataFrame, sets: DataFrame, percent: int, stored: Calla
     """(node, component) of the members of ``lists`` (value, digest, head) that are similar to another.
 
     Members are first compared with their list's head only. Those outside the largest component that this
-    gives a list are then compared with sets in other components, found by ``close_in_size``.
+    gives a list are then compared with the members in other components: with all of them in a short list,
+    in a longer one with those that ``close_in_size`` finds.
     """
     ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     stars = lists.where("digest <> head").select(*ordered("digest", "head")).distinct()
@@ -196,10 +198,17 @@ def linked_groups(lists: DataFrame, sets: DataFrame, percent: int, stored: Calla
     part = lists.join(parts, F.col("digest") == F.col("node"), "left").select("value", "digest", "head", F.coalesce("component", "digest").alias("part"))
     part = stored(part, "parts")
     sizes = part.groupBy("value", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy(F.col("value").alias("_value")).agg(F.max(F.struct("n", "part")).alias("_top"), F.count(F.lit(1)).alias("_parts")).where("_parts > 1")
-    asks = (F.col("part") != F.col("_top.part")) & (F.col("digest") != F.col("head"))
-    members = part.where("digest <> head").join(largest, F.col("value") == F.col("_value")).groupBy("digest").agg(F.first("part").alias("part"), F.max(asks).alias("asks"))
-    rest = close_in_size(stored(members.join(sets, "digest"), "open_sets"), percent).select(*ordered("x", "y")).distinct()
+    largest = sizes.groupBy(F.col("value").alias("_value")).agg(F.max(F.struct("n", "part")).alias("_top"), F.sum("n").alias("_n"), F.count(F.lit(1)).alias("_parts"))
+    asks = F.col("part") != F.col("_top.part")
+    open_lists = part.where("digest <> head").join(largest.where("_parts > 1"), F.col("value") == F.col("_value"))
+    open_lists = stored(open_lists.select("value", "digest", "part", asks.alias("asks"), (F.col("_n") <= SHORT_LIST).alias("short")), "open_lists")
+
+    short = open_lists.where("short")
+    x, y = [short.select("value", F.col("digest").alias(c), F.col("part").alias(f"{c}_part"), F.col("asks").alias(f"{c}_asks")) for c in "xy"]
+    pairs = x.where("x_asks").join(y, "value").where("x_part <> y_part and (not y_asks or x < y)").select("x", "y")
+    members = open_lists.where("not short").groupBy("digest").agg(F.first("part").alias("part"), F.max("asks").alias("asks"))
+    pairs = pairs.union(close_in_size(stored(members.join(sets, "digest"), "open_sets"), percent))
+    rest = pairs.select(*ordered("x", "y")).distinct()
     more = stored(confirmed(rest.join(stars, ["a", "b"], "left_anti"), sets, percent), "more_links")
 
     return connected_components(links.union(more), "a", "b")
@@ -215,8 +224,8 @@ def near_duplicates(docs: DataFrame, work_dir: str, words: int = 5, percent: int
     nothing. Rows with a null doc_id take part in groups, but never give a group its id.
 
     Equal sets are one class from the start. In every inverted list, members are first compared with
-    the most typical one only; what this leaves in different components is then compared with the sets
-    that share its rarest windows.
+    the most typical one only. What this leaves in different components is then compared pair by pair in
+    short lists, and in long ones with the sets that share its rarest windows.
     Intermediate tables are written under ``work_dir``.
     """
     spark = docs.sparkSession
