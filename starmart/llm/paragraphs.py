@@ -39,8 +39,29 @@ def _band_hashes(sets: list[np.ndarray], bands: int, rows: int) -> list[np.ndarr
 
 
 def _paragraphs(text: str | None, min_words: int) -> list[tuple[int, str, list[bytes]]]:
-    lines = ((i, line, split_words(line)) for i, line in enumerate((text or "").split("\n")))
-    return [x for x in lines if len(x[2]) >= min_words]
+    """(line number, text, words) of every line of ``min_words`` words, and of shorter lines joined.
+
+    Short lines belong together up to a long one, or up to a blank line once they have ``min_words``
+    words, so a wrapped text has the same words in its paragraph wherever its lines break."""
+    out, lines, words, first = [], [], [], 0
+
+    def close() -> None:
+        if len(words) >= min_words:
+            out.append((first, "\n".join(lines), words))
+
+    for i, line in enumerate((text or "").split("\n")):
+        own = split_words(line)
+        if len(own) >= min_words or (not own and len(words) >= min_words):
+            close()
+            lines, words = [], []
+        if len(own) >= min_words:
+            out.append((i, line, own))
+        elif own:
+            first = first if words else i
+            lines.append(line)
+            words.extend(own)
+    close()
+    return out
 
 
 def _digest(windows: np.ndarray) -> bytes:
@@ -94,9 +115,9 @@ def paragraph_sets(docs: DataFrame, wanted: DataFrame, min_words: int, words: in
 def repeated_paragraphs(docs: DataFrame, work_dir: str, min_words: int = 20, words: int = 5, percent: int = 80) -> DataFrame:
     """One row for every paragraph of ``docs`` (``doc_id``, ``text``) that occurs again, alike or nearly.
 
-    Paragraphs are lines of ``min_words`` words or more. Two are linked if their sets of ``words``-word
+    Paragraphs are lines of ``min_words`` words or more, and shorter neighbouring lines joined. Two are linked if their sets of ``words``-word
     windows have a Jaccard similarity of at least ``percent`` percent; MinHash bands find the pairs, and the
-    full sets confirm them. Returns doc_id, paragraph (line number from 0), n_words, first_doc_id and
+    full sets confirm them. Returns doc_id, paragraph (number of its first line, from 0), n_words, first_doc_id and
     first_paragraph (the earliest member of its group, which stays) and removed. Null and empty texts
     have no paragraphs; a repeated row repeats its paragraphs. Equal paragraphs are one class from the
     start, so copies are never paired. Intermediate tables are written under ``work_dir``.

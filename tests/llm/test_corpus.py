@@ -86,6 +86,15 @@ def test_repeated_paragraphs(spark, docs):
     assert {(r.doc_id, r.paragraph, r.first_doc_id, r.first_paragraph, r.removed) for r in out} == want
 
 
+def test_wrapped_paragraphs(spark):
+    """The same text in short lines that break at other places, below a heading of its own."""
+    words = sentence(160).split(" ")
+    wrap = lambda n: "\n".join(" ".join(words[i : i + n]) for i in range(0, len(words), n))
+    texts = [wrap(11), f"{sentence(25)}\n\n{wrap(16)}\n\n{sentence(4)}", wrap(160)]
+    out = repeated_paragraphs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), new_work_dir(spark, "t"))
+    assert {(r.doc_id, r.paragraph, r.n_words, r.first_doc_id, r.removed) for r in out.collect() if r.n_words > 20} == {(0, 0, 160, 0, False), (1, 2, 160, 0, True), (2, 0, 160, 0, True)}
+
+
 def test_repeated_strings(spark, docs):
     data = [(t or "").encode() for t in TEXTS]
     seen = collections.Counter(t[i : i + 400] for t in data for i in range(len(t) - 399))
