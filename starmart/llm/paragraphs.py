@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.hashing import scramble, split_words, window_set
+from starmart.llm.hashing import scramble, split_words, window_set, windows, word_hashes
 from starmart.llm.near_duplicates import linked_groups, with_heads
 
 
@@ -142,3 +142,88 @@ def repeated_paragraphs(docs: DataFrame, work_dir: str, min_words: int = 20, wor
     return places.join(first, F.col("group") == F.col("_group")).select(
         "doc_id", "paragraph", "n_words", F.col("_first.doc_id").alias("first_doc_id"), F.col("_first.paragraph").alias("first_paragraph"), (~own).alias("removed")
     )
+
+
+def passage_starts(hashes: np.ndarray, size: int) -> np.ndarray:
+    """First words of the passages of ``size`` words that stand for a text.
+
+    Of ``size`` neighbouring passages the one with the smallest hash is taken, so two texts that share
+    ``2 * size - 1`` words in a row have a passage in common, wherever these words stand. Together with the
+    first and the last passage they cover every word."""
+    if len(hashes) < size:
+        return np.zeros(0, np.int64)
+    values = windows(hashes, size)
+    near = np.lib.stride_tricks.sliding_window_view(values, min(size, len(values)))
+    at = np.unique(np.concatenate([[0, len(values) - 1], near.argmin(axis=1) + np.arange(len(near))]))
+    if len(np.unique(values[at])) == len(at):
+        return at
+    last, apart = {}, []  # a passage that repeats at once must not overlap itself
+    for i, value in zip(at.tolist(), values[at].tolist()):
+        if i - last.get(value, -size) >= size:
+            last[value] = i
+            apart.append(i)
+    return np.array(apart, np.int64)
+
+
+def passage_table(docs: DataFrame, size: int) -> DataFrame:
+    """One row per passage: its first word's line and number, and the paragraphs of its first and last word (-1: none)."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, texts in _slices(batch):
+                owners, columns, digests = [], [np.zeros((4, 0), np.int64)], []
+                for doc_id, text in zip(ids, texts):
+                    lines = [split_words(line) for line in (text or "").split("\n")]
+                    hashes = word_hashes([w for line in lines for w in line])
+                    at = passage_starts(hashes, size)
+                    if len(at) == 0:
+                        continue
+                    line_of = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+                    paragraph_of = np.full(len(hashes), -1)
+                    for first, _, words in _paragraphs(text, size):
+                        start = np.searchsorted(line_of, first)
+                        paragraph_of[start : start + len(words)] = first
+                    owners += [doc_id] * len(at)
+                    columns.append(np.stack([line_of[at], at, paragraph_of[at], paragraph_of[at + size - 1]]))
+                    digests += [xxhash.xxh3_128_digest(hashes[i : i + size].tobytes()) for i in at.tolist()]
+                numbers = [pa.array(c, pa.int32()) for c in np.concatenate(columns, axis=1).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), *numbers, pa.array(digests, pa.binary())], names=["doc_id", "paragraph", "start", "begins_in", "ends_in", "digest"])
+
+    return docs.select("doc_id", "text").mapInArrow(parse, "doc_id long, paragraph int, start int, begins_in int, ends_in int, digest binary")
+
+
+def repeated_text(docs: DataFrame, work_dir: str, min_words: int = 20) -> DataFrame:
+    """The rows of ``repeated_paragraphs``, and one for every other passage that repeats word for word.
+
+    Passages have ``min_words`` words and ignore where lines and paragraphs begin, so every run of
+    ``2 * min_words - 1`` words that two texts share is found, also inside longer lines. ``start`` is the
+    number of a passage's first word in its document, null for whole paragraphs; ``paragraph`` is its line. Passages overlap;
+    those that touch a removed paragraph are left out, so one copy of each always stays.
+    """
+    spark = docs.sparkSession
+    repeated_paragraphs(docs, work_dir, min_words).write.parquet(f"{work_dir}/repeated")
+    whole = spark.read.parquet(f"{work_dir}/repeated")
+    passage_table(docs, min_words).write.parquet(f"{work_dir}/passages")
+    passages = spark.read.parquet(f"{work_dir}/passages")
+
+    often = passages.groupBy(F.col("digest").alias("_digest")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    left = passages.join(often, F.col("digest") == F.col("_digest"), "left_semi")
+    gone = whole.where("removed").select(F.col("doc_id").alias("_id"), F.col("paragraph").alias("_paragraph")).distinct()
+    for end in ("begins_in", "ends_in"):
+        left = left.join(gone, (F.col("doc_id") == F.col("_id")) & (F.col(end) == F.col("_paragraph")), "left_anti")
+    left.write.parquet(f"{work_dir}/repeated_passages")
+    left = spark.read.parquet(f"{work_dir}/repeated_passages")
+    place = F.struct("doc_id", "start", "paragraph")
+    first = left.groupBy(F.col("digest").alias("_digest")).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    found = left.join(first, F.col("digest") == F.col("_digest")).select(
+        "doc_id",
+        "paragraph",
+        F.lit(min_words).cast("long").alias("n_words"),
+        F.col("_first.doc_id").alias("first_doc_id"),
+        F.col("_first.paragraph").alias("first_paragraph"),
+        (~place.eqNullSafe(F.col("_first"))).alias("removed"),
+        "start",
+        F.col("_first.start").alias("first_start"),
+    )
+    nothing = F.lit(None).cast("int")
+    return whole.withColumns({"start": nothing, "first_start": nothing}).unionByName(found)

@@ -10,7 +10,7 @@ from starmart.llm.lattice import score_texts
 from starmart.llm.license_scan import license_digest, scan_licenses
 from starmart.llm.mixing import mix_sources, n_tokens
 from starmart.llm.near_duplicates import near_duplicates
-from starmart.llm.paragraphs import repeated_paragraphs
+from starmart.llm.paragraphs import repeated_text
 from starmart.llm.quality_rules import judge_quality
 from starmart.llm.repeated_strings import remove_repeated
 from starmart.llm.secret_scan import scan_secrets, secret_digest
@@ -38,8 +38,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def paragraph_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Paragraphs that repeat across documents, with the one that stays."""
-    return repeated_paragraphs(read_table(spark, source_dir, "documents"), new_work_dir(spark, "paragraphs"))
+    """Paragraphs and passages that repeat across documents, with the one that stays."""
+    return repeated_text(read_table(spark, source_dir, "documents"), new_work_dir(spark, "paragraphs"))
 
 
 def quality_filter(spark: SparkSession, source_dir: str) -> DataFrame:

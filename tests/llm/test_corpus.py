@@ -15,7 +15,7 @@ from starmart.llm.hashing import split_words
 from starmart.llm.lattice import forward, prefix_table, score_texts
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicates
-from starmart.llm.paragraphs import repeated_paragraphs
+from starmart.llm.paragraphs import repeated_paragraphs, repeated_text
 from starmart.llm.repeated_strings import remove_repeated
 from starmart.llm.warc import archive_pages, read_records
 from starmart.session import new_work_dir
@@ -95,6 +95,17 @@ def test_wrapped_paragraphs(spark):
     assert {(r.doc_id, r.paragraph, r.n_words, r.first_doc_id, r.removed) for r in out.collect() if r.n_words > 20} == {(0, 0, 160, 0, False), (1, 2, 160, 0, True), (2, 0, 160, 0, True)}
 
 
+def test_repeated_passages(spark):
+    """Shared runs of 50 words inside longer lines, once broken into lines, and a text that repeats itself."""
+    run, other = sentence(50), sentence(50)
+    texts = [f"{sentence(300)} {run} {sentence(200)}", f"{sentence(90)} {run} {sentence(40)} {other}", f"{sentence(5)}\n{other.replace(' ', chr(10))} {sentence(70)}", "again " * 90, sentence(300)]
+    out = repeated_text(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), new_work_dir(spark, "t")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in out if r.removed} == {(1, 0), (2, 1), (3, 3)}
+    for r in out:
+        a, b = (texts[d].split()[s : s + r.n_words] for d, s in ((r.doc_id, r.start), (r.first_doc_id, r.first_start)))
+        assert a == b and len(a) == 20
+
+
 def test_repeated_strings(spark, docs):
     data = [(t or "").encode() for t in TEXTS]
     seen = collections.Counter(t[i : i + 400] for t in data for i in range(len(t) - 399))
