@@ -126,6 +126,14 @@ def test_leaks_with_other_values(spark):
     assert out == {(0, 7, False, True), (1, 7, True, True), (2, 7, True, False)}
 
 
+def test_leaks_word_for_word(spark):
+    """Items that are short or full of numbers."""
+    items = ["What is 12 plus 30?", "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", "Name Oslo"]
+    texts = [f"{sentence(9)}: {items[0]} {sentence(9)}", f"so {items[1]}.", "please name Oslo now", "What is 13 plus 30? Add 1 3 5 7 9 11 13 15 17 19 21. Name Rome"]
+    tables = [spark.createDataFrame(list(enumerate(t)), f"{key} long, text string") for key, t in (("doc_id", texts), ("item_id", items))]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).where("leaked").collect()} == {(i, i) for i in range(3)}
+
+
 def test_archives_round_trip(spark):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x\r\n\r\ny" * 999, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/é {i}\n" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
