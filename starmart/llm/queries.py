@@ -34,7 +34,7 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain benchmark items, word for word or with other values."""
     found = find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
-    return found.where("consistent").drop("consistent")
+    return found.where("leaked").drop("consistent", "leaked")
 
 
 def paragraph_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

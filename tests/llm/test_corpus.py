@@ -16,6 +16,7 @@ from starmart.llm.lattice import forward, prefix_table, score_texts
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.paragraphs import repeated_paragraphs, repeated_text
+from starmart.llm.queries import benchmark_leaks
 from starmart.llm.repeated_strings import remove_repeated
 from starmart.llm.warc import archive_pages, read_records
 from starmart.session import new_work_dir
@@ -134,6 +135,13 @@ def test_leaks_word_for_word(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).where("leaked").collect()} == {(i, i) for i in range(3)}
 
 
+def test_leak_with_one_other_name(spark, tmp_path):
+    item = "In the morning Tom bought 3 apples and Tom paid 12 dollars for all of the fruit in town."
+    for table, key, text in (("documents", "doc_id", item.replace("Tom", "Ann", 1)), ("benchmark", "item_id", item)):
+        spark.createDataFrame([(5, text)], f"{key} long, text string").write.parquet(f"{tmp_path}/{table}.parquet")
+    assert [(r.doc_id, r.item_id, r.n_exact) for r in benchmark_leaks(spark, str(tmp_path)).collect()] == [(5, 5, 15)]
+
+
 def test_archives_round_trip(spark):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x\r\n\r\ny" * 999, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/é {i}\n" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
