@@ -23,17 +23,31 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return judge_quality(docs, read_table(spark, sf_dir, "labels"), with_row=True).where("kept").select("row.*")
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a key of its own for every row (``_key``), as doc_id may be null or repeated.
+
+    The rows are stored with their keys, so that a task that runs again sees the same ones."""
+    folder = new_work_dir(spark, name)
+    docs.withColumn("_key", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop near-copies: the document with the smallest doc_id of each group stays."""
-    groups = near_duplicates(docs, new_work_dir(spark, "near"))
-    extra = groups.where("not kept and doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("_id"), "left_anti")
+    """Drop near-copies: one row of each group stays, that with the smallest doc_id."""
+    rows = with_row_keys(spark, docs, "near-rows")
+    groups = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"), new_work_dir(spark, "near"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col("_key").alias("key"))
+    first = rows.select("doc_id", "_key").join(groups, F.col("_key") == F.col("_row")).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.key"), F.col("_key") == F.col("key"), "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where("consistent").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("_id"), "left_anti")
+    rows = with_row_keys(spark, docs, "leak-rows")
+    found = find_leaks(rows.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = found.where("leaked").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaks, F.col("_key") == F.col("_row"), "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_group
 from starmart.llm.decontamination import find_leaks
 from starmart.llm.hashing import split_words
 from starmart.llm.lattice import forward, prefix_table, score_texts
@@ -142,6 +143,18 @@ def test_leak_with_one_other_name(spark, tmp_path):
     assert [(r.doc_id, r.item_id, r.n_exact) for r in benchmark_leaks(spark, str(tmp_path)).collect()] == [(5, 5, 15)]
 
 
+def test_pipeline_rows_with_null_and_repeated_ids(spark, tmp_path):
+    a, b, c, d, item = (sentence(60) for _ in range(5))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, f"{item} {sentence(9)}"), (4, None), (4, "")]
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one = keep_one_of_each_group(spark, docs, str(tmp_path))
+    key = lambda r: (r[0] or 0, r[1] or "", r[1] is None)
+    assert sorted(map(tuple, one.collect()), key=key) == sorted([rows[i] for i in (0, 2, 4, 6, 7, 8, 9)], key=key)
+    left = drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, left), key=key) == sorted(rows[:7] + rows[8:], key=key)
+
+
 def test_archives_round_trip(spark):
     html = [None, "", "<p>é</p>", "<p>é</p>", "x\r\n\r\ny" * 999, "<p>é</p>"]
     pages = spark.createDataFrame([(i, f"http://h/é {i}\n" if i else None, h) for i, h in enumerate(html)], "page_id long, url string, html string")
