@@ -66,7 +66,7 @@ def _evidence(hit: Column) -> Column:
     logs = F.split(F.lit(",".join(f"{x:.6f}" for x in _text_log_probs())), ",").cast("array<double>")
 
     def tests(s: Column) -> Column:
-        n, k, at = F.size(s["at"]).cast("double"), s["k"], s["at"]
+        n, k, at = F.greatest(F.size(s["at"]), F.lit(2)).cast("double"), s["k"], s["at"]  # one letter and padding count as two
         # the sum of squared counts of equal values, from the lengths of equal stretches in sorted order
         squares = F.aggregate(
             F.sort_array(at),
@@ -118,7 +118,7 @@ def scan_secrets(docs: DataFrame, false_rate: float = 0.001, random_level: float
     access key ids), ``hex`` (32 or more hexadecimal digits) and ``random``: other strings of 20 or more
     characters that pass for random in their inferred encoding at ``random_level`` and are told from
     ordinary text with false-discovery rate ``false_rate`` among a document's candidates
-    (Benjamini-Hochberg). ``random`` leaves out strings that overlap another kind. Positions count code points, ends are exclusive, and
+    (Benjamini-Hochberg). ``random`` leaves out strings without a letter and those that overlap another kind. Positions count code points, ends are exclusive, and
     secrets are in order of start, then kind. A null or empty text has none; repeated rows give
     repeated results. Other columns are ignored, unless ``with_row`` asks for the whole input row as
     ``row``. Nothing is shuffled.
@@ -133,7 +133,7 @@ def scan_secrets(docs: DataFrame, false_rate: float = 0.001, random_level: float
         assign=F.filter(find(ASSIGN, ASSIGN), lambda m: F.length(F.regexp_extract(m["hit"], ASSIGN, 2)) >= 8),
         access=F.filter(find(ACCESS, ACCESS), lambda m: m["size"] >= 16),
         hex=find(HEX, HEX),
-        loose=F.filter(find(CANDIDATE, CANDIDATE), lambda m: m["hit"].rlike("[0-9]") & m["hit"].rlike("[A-Za-z]")),
+        loose=F.filter(find(CANDIDATE, CANDIDATE), lambda m: m["hit"].rlike("[A-Za-z]")),
     )
     span = lambda kind: lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("rank"), (m["start"] + m["size"]).alias("end"))
     fixed = F.concat(*[F.transform(name, span(i)) for i, name in enumerate(KINDS[:3])])
