@@ -1,7 +1,8 @@
 """Signature rules for software and content licences.
 
 Patterns are matched against a text's lower-case words joined by single blanks, so ``"Apache-2.0"`` is
-``apache 2 0``. Every rule has a keyword that must occur before its pattern is tried.
+``apache 2 0``. Every rule has keywords, separated by blanks. A word of the text must
+begin with one of them before the pattern is tried, so each form of the pattern needs such a word.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ class Rule(NamedTuple):
     pattern: str
 
 
-# identifier | pattern of the licence's name | keyword that the name contains
+# identifier | pattern of the licence's name | keywords with which a word of the name begins
 LICENSES = """
 Apache-2.0 | apache (software )?licen[cs]e,? (version |v)?2( 0)? | apache
 Apache-1.1 | apache (software )?licen[cs]e (version |v)?1 1 | apache
 MIT | mit licen[cs]e | mit
 MIT-0 | mit no attribution( licen[cs]e)? | attribution
-BSD-2-Clause | (bsd 2 clause|2 clause bsd|simplified bsd|freebsd)( licen[cs]e)? | bsd
+BSD-2-Clause | (bsd 2 clause|2 clause bsd|simplified bsd|freebsd)( licen[cs]e)? | bsd freebsd
 BSD-3-Clause | (bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)( licen[cs]e)? | bsd
 BSD-4-Clause | (bsd 4 clause|4 clause bsd|original bsd)( licen[cs]e)? | bsd
-0BSD | (zero clause bsd|bsd zero clause|0bsd)( licen[cs]e)? | bsd
+0BSD | (zero clause bsd|bsd zero clause|0bsd)( licen[cs]e)? | bsd 0bsd
 ISC | isc licen[cs]e | isc
-GPL-1.0 | (gnu )?(gpl|general public licen[cs]e) (version |v)?1( 0)? | gnu
+GPL-1.0 | (gnu )?(gpl|general public licen[cs]e) (version |v)?1( 0)? | g
 GPL-2.0 | (gnu )?(gpl|general public licen[cs]e) (version |v)?2( 0)? | g
 GPL-3.0 | (gnu )?(gpl|general public licen[cs]e) (version |v)?3( 0)? | g
 LGPL-2.0 | (gnu )?(lgpl|library general public licen[cs]e) (version |v)?2( 0)? | l
@@ -95,7 +96,7 @@ CAL-1.0 | cryptographic autonomy licen[cs]e | cryptographic
 CPAL-1.0 | common public attribution licen[cs]e | attribution
 HPND | historical permission notice and disclaimer | historical
 BitTorrent-1.1 | bittorrent open source licen[cs]e | bittorrent
-OpenRAIL-M | (bigscience )?(creativeml )?open ?rail m?( licen[cs]e)? | rail
+OpenRAIL-M | (bigscience )?(creativeml )?open ?rail( m)?( licen[cs]e)? | open
 Llama-2 | llama 2 community licen[cs]e | llama
 """
 
@@ -141,7 +142,7 @@ Proprietary | permission | (may not|must not|cannot) be (reproduced|copied|repub
 Proprietary | prohibited | unauthori[sz]ed (copying|reproduction|distribution|use) .{0,60}?(is|are) (strictly )?prohibited
 Copyright | copyright | copyright (c )?(19|20)[0-9][0-9]
 Copyright | reserved | (all|some) rights reserved
-Commercial | commercial | licen[cs]ed for non ?commercial use only
+Commercial | commercial noncommercial | licen[cs]ed for non ?commercial use only
 Commercial | end | end user licen[cs]e agreement
 """
 

@@ -20,7 +20,7 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 # every phrase and rule has one of these in its text; other texts are not scanned further
 STEMS = (
     "licen copyr reserved spdx domain commons gpl wtfpl bsd mulan openrail rail proprietary prohibited disclaimer warrant redistribut"
-    " advertising substantial permission endorse modify cc0"
+    " advertising substantial permission endorse modify cc0 attribution"
 ).split()
 
 
@@ -29,8 +29,8 @@ def _phrase(words: str) -> str:
 
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
-    rows = [{"label": r.label, "priority": r.priority, "keyword": r.keyword, "pattern": _phrase(r.pattern), "rank": i} for i, r in enumerate(rules)]
-    kind = "array<struct<label:string,priority:int,keyword:string,pattern:string,rank:int>>"
+    rows = [{"label": r.label, "priority": r.priority, "keywords": [f" {k}" for k in r.keyword.split()], "pattern": _phrase(r.pattern), "rank": i} for i, r in enumerate(rules)]
+    kind = "array<struct<label:string,priority:int,keywords:array<string>,pattern:string,rank:int>>"
     return F.from_json(F.lit(json.dumps(rows)), kind)
 
 
@@ -90,7 +90,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
             ),
         )
 
-    live = F.filter(table, lambda r: F.contains(text, F.concat(F.lit(" "), r["keyword"])))
+    live = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(text, k)))
     none = F.array().cast("array<struct<start:int,back:int,weak:int,rank:int,label:string>>")
     found = F.when(text != "", _strongest(F.flatten(F.transform(live, detect)))).otherwise(none)
     shape = lambda d: F.struct(d["label"].alias("label"), (-d["weak"]).alias("priority"), d["start"].alias("start"), (-d["back"] - d["start"]).alias("n_words"))
