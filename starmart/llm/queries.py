@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_leaks
+from starmart.llm.embedding_groups import near_vectors
+from starmart.llm.filter_audit import audit_filters
 from starmart.llm.lattice import score_texts
 from starmart.llm.license_scan import license_digest, scan_licenses
 from starmart.llm.mixing import mix_sources, n_tokens
@@ -14,6 +16,7 @@ from starmart.llm.paragraphs import repeated_text
 from starmart.llm.quality_rules import judge_quality
 from starmart.llm.repeated_strings import remove_repeated
 from starmart.llm.secret_scan import scan_secrets, secret_digest
+from starmart.llm.target_resampling import resample
 from starmart.llm.warc import archive_pages, read_records
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
@@ -73,3 +76,18 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language-model scores of all documents, a fifth of which the model has not seen."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(read_table(spark, source_dir, "documents"), held_out, new_work_dir(spark, "scores"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five document filters remove, keep and lose in each of their 120 orders, per source."""
+    return audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"), new_work_dir(spark, "audit"))
+
+
+def near_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    return near_vectors(read_table(spark, source_dir, "embeddings"), new_work_dir(spark, "vectors"))
+
+
+def target_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark texts."""
+    return resample(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), new_work_dir(spark, "resample"))
