@@ -20,6 +20,7 @@ from starmart.sources.json_records import (
     path_list,
     require_all_good,
 )
+from starmart.sources.raw_files import line_numbers
 from starmart.sources.tables import EVENT_JSON, JSON_PATHS, SONG_JSON, read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -38,7 +39,7 @@ def classify_song_docs(song_json: DataFrame) -> DataFrame:
 
 
 def event_quarantine(classified: DataFrame) -> DataFrame:
-    return bad_rows(classified, EVENT_KEEP, "line").select(*EVENT_QUARANTINE.names)
+    return line_numbers(bad_rows(classified, EVENT_KEEP, "line"), classified).select(*EVENT_QUARANTINE.names)
 
 
 def song_quarantine(classified: DataFrame) -> DataFrame:
@@ -96,6 +97,16 @@ def event_lines_with_quarantine(wh: Warehouse, event_json: DataFrame, json_paths
     return good_rows(classified, STAGING_EVENTS)
 
 
+def song_docs_with_quarantine(wh: Warehouse, song_json: DataFrame) -> DataFrame:
+    """The good song documents, after the bad ones were written to the quarantine table of ``wh``, once."""
+    shared_dir(wh.spark)
+    classified = classify_song_docs(song_json).checkpoint()
+    wh.create([SONG_QUARANTINE])
+    new = song_quarantine(classified).join(wh.read(SONG_QUARANTINE).select("object_key"), "object_key", "left_anti")
+    wh.append(SONG_QUARANTINE, new.select(*SONG_QUARANTINE.names), check=False)
+    return good_rows(classified, STAGING_SONGS)
+
+
 def good_song_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The good raw song documents, typed as staging_songs (lazy, nothing written)."""
     return good_rows(classify_song_docs(read_table(spark, source_dir, SONG_JSON)), STAGING_SONGS)

@@ -1,58 +1,36 @@
-"""Keeping the songplays fact current: append, and upsert by (session_id, start_time).
-
-The upsert replaces whole key groups: every fact row whose (session_id, start_time) occurs in the
-batch is deleted and the whole batch is inserted, repeats kept; ``user_id`` is not part of the key.
-Parquet files cannot be updated in place, so the fact is stored partitioned by ``play_date`` and the
-upsert rewrites only the days its batch touches:
-
-1. **Prepare.** Give the batch new surrogate ids above the fact's current maximum (the batch is
-   checkpointed, so ids stay fixed if a task is recomputed) and check it against the fact's declared
-   rules before touching the fact. Read only the touched days (partition pruning), anti-join them
-   with the batch keys, add the batch, and write the new contents of those days to a prepared folder
-   under the warehouse. A ``ready.json`` marker listing the days closes the preparation.
-2. **Publish.** Overwrite exactly those day partitions from the prepared folder in one job (dynamic
-   partition overwrite), then mark the folder ``published``.
-
-A restart first republishes any prepared folder that is ready but not published, so a run stopped at
-any point finishes as one clean application. The prepared copy is kept until its publish succeeds.
-The steps assume a single writer per fact table.
+"""Keeping tables current: append to the fact, and replace whole key groups in one commit.
+
+An upsert replaces whole key groups: every stored row whose key occurs in the batch is deleted and the whole
+batch is inserted, repeats kept. The fact's key is (session_id, start_time); ``user_id`` is not part of it.
+Parquet files cannot be updated in place, so only the partitions that the batch touches are rewritten:
+
+1. **Prepare.** Check the batch before touching the table. Read the touched partitions, take out the batch's
+   keys, add the batch and write the result to new folders, which no reader looks at. The manifest that
+   will name them is then kept in a ``NEXT`` file.
+2. **Publish.** Replace the table's manifest with it, in one step.
+
+Wherever this stops, readers see all of the old table or all of the new one. The next run first publishes a
+prepared change if the table has not changed since. The steps assume a single writer per table.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.identity import assign_identity
+from starmart.operators.identity import assign_identity, stable_copy
 from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from starmart.operators.quality import check_rules
-from starmart.schema import SONGPLAYS
+from starmart.schema import SONGPLAYS, TableSpec
 from starmart.sources import files
-from starmart.sources.warehouse import PLAY_DATE, Warehouse, cluster_by_time, storage_schema, with_partition_columns
+from starmart.sources.warehouse import Warehouse, with_partition_columns
 
 log = logging.getLogger(__name__)
 
 KEY = ["session_id", "start_time"]
-READY = "ready.json"
-PUBLISHED = "published"
-
-
-@dataclass(frozen=True)
-class PreparedUpsert:
-    """A prepared folder holding the new contents of the fact days a batch touches."""
-
-    folder: str
-    days: tuple[str, ...]
-    batch_rows: int
-
-    @property
-    def data(self) -> str:
-        return f"{self.folder}/data"
 
 
 def delete_matching(target: DataFrame, batch_keys: DataFrame, keys: list[str] = KEY, *, broadcast: bool = False) -> DataFrame:
@@ -61,11 +39,6 @@ def delete_matching(target: DataFrame, batch_keys: DataFrame, keys: list[str] =
     return target.join(F.broadcast(k) if broadcast else k, keys, "left_anti")
 
 
-def _pending_root(wh: Warehouse) -> str:
-    """Prepared work belongs to one version of the fact: after a reset it is never published."""
-    return f"{wh.root}/_pending/{SONGPLAYS.name}/{wh.path(SONGPLAYS).rsplit('/', 1)[-1]}"
-
-
 def number_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Batch fact rows with new ids above every id the fact has used, plus ``play_date``.
 
@@ -73,93 +46,78 @@ def number_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
     reserved in the warehouse before anything is written.
     """
     numbered = assign_identity(rows, wh.reserve_ids, "songplay_id")
-    return with_partition_columns(numbered, SONGPLAYS).select(*SONGPLAYS.names, PLAY_DATE)
+    return with_partition_columns(numbered, SONGPLAYS).select(*SONGPLAYS.names, *SONGPLAYS.partition_by)
 
 
 def append_fact(wh: Warehouse, rows: DataFrame) -> int:
     """Append fact rows without deleting anything; new ids continue above the current maximum.
 
-    An interrupted upsert is finished first, so its prepared days cannot later overwrite the rows
-    appended here.
-    """
+    An interrupted upsert is finished first, as it could not be published after this."""
     resume_pending(wh)
     return wh.append(SONGPLAYS, number_batch(wh, rows), cache=False)
 
 
-def prepare_upsert(
-    wh: Warehouse, rows: DataFrame, *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-) -> PreparedUpsert | None:
-    """Step 1: number and check the batch, and write the new contents of the touched days."""
-    batch = number_batch(wh, rows)
-    # one pass checks the rules, counts the rows and lists the touched days (at most one per day)
-    n, seen = check_rules(batch, SONGPLAYS, also={"days": F.collect_set(F.col(PLAY_DATE).cast("string"))})
+def prepare_replacement(
+    wh: Warehouse, spec: TableSpec, batch: DataFrame, keys: list[str], *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> tuple[dict, int] | None:
+    """Step 1 for a batch that is stored or checkpointed: the next manifest and the batch's row count.
+
+    None if the batch is empty."""
+    (by,) = spec.partition_by
+    # one pass checks the rules, counts the rows and lists the touched partitions
+    n, seen = check_rules(batch, spec, also={"parts": F.collect_set(F.col(by).cast("string"))})
     if n == 0:
-        log.info("empty upsert batch; the fact is unchanged")
+        log.info("empty batch; %s is unchanged", spec.name)
         return None
-    days = tuple(sorted(seen["days"]))
-    old = wh.read(SONGPLAYS, keep_partitions=True).where(F.col(PLAY_DATE).isin([F.lit(d).cast("date") for d in days]))
+    parts = {f"{by}={value}" for value in seen["parts"]}
+    old = wh.read(spec, keep_partitions=True, parts=parts)
     # the batch's row count bounds its distinct keys, which decides whether they can be broadcast
-    kept = delete_matching(old, batch, broadcast=n <= max_broadcast_rows).select(*SONGPLAYS.names, PLAY_DATE)
-    folder = f"{_pending_root(wh)}/{uuid.uuid4().hex}"
-    prepared = PreparedUpsert(folder, days, n)
-    cluster_by_time(kept.unionByName(batch)).write.partitionBy(PLAY_DATE).parquet(prepared.data)
-    files.write_marker(wh.spark, f"{folder}/{READY}", json.dumps({"days": list(days), "batch_rows": n}))
-    log.info("prepared upsert of %d rows over %d days in %s", n, len(days), folder)
-    return prepared
+    kept = delete_matching(old, batch, keys, broadcast=n <= max_broadcast_rows)
+    manifest = wh.prepare(spec, kept.unionByName(batch.select(*kept.columns)), replace=parts)
+    files.write_marker(wh.spark, f"{wh.path(spec)}/NEXT", json.dumps(manifest))
+    log.info("prepared %d rows over %d partitions of %s", n, len(parts), spec.name)
+    return manifest, n
 
 
-def publish(wh: Warehouse, prepared: PreparedUpsert, days: tuple[str, ...] | None = None) -> None:
-    """Step 2: overwrite the touched day partitions of the fact from the prepared folder.
+def prepare_upsert(wh: Warehouse, rows: DataFrame, *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[dict, int] | None:
+    """Step 1 for fact rows without ids."""
+    return prepare_replacement(wh, SONGPLAYS, number_batch(wh, rows), KEY, max_broadcast_rows=max_broadcast_rows)
 
-    ``days`` publishes only some of them (the rest stay pending); by default all are published and
-    the folder is marked published.
-    """
-    data = wh.spark.read.schema(storage_schema(SONGPLAYS)).parquet(prepared.data)
-    if days is not None:
-        data = data.where(F.col(PLAY_DATE).isin([F.lit(d).cast("date") for d in days]))
-    (
-        data.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PLAY_DATE)
-        .parquet(wh.path(SONGPLAYS))
-    )
-    if days is None or set(days) >= set(prepared.days):
-        files.write_marker(wh.spark, f"{prepared.folder}/{PUBLISHED}")
-        log.info("published %s", prepared.folder)
-
-
-def pending(wh: Warehouse) -> list[PreparedUpsert]:
-    """Prepared folders that are ready but not yet published (left by an interrupted run)."""
-    out = []
-    for folder in files.list_dirs(wh.spark, _pending_root(wh)):
-        if files.exists(wh.spark, f"{folder}/{READY}") and not files.exists(wh.spark, f"{folder}/{PUBLISHED}"):
-            meta = json.loads(files.read_marker(wh.spark, f"{folder}/{READY}"))
-            out.append(PreparedUpsert(folder, tuple(meta["days"]), int(meta["batch_rows"])))
-    return out
-
-
-def resume_pending(wh: Warehouse) -> int:
-    """Finish publishing every ready prepared folder. Returns how many were published."""
-    todo = pending(wh)
-    for p in todo:
-        log.info("resuming publish of %s", p.folder)
-        publish(wh, p)
-    return len(todo)
 
+def pending(wh: Warehouse, spec: TableSpec = SONGPLAYS) -> dict | None:
+    """The manifest of a change that was prepared for the table as it is now, but not published."""
+    marker = f"{wh.path(spec)}/NEXT"
+    manifest = json.loads(files.read_marker(wh.spark, marker)) if files.exists(wh.spark, marker) else None
+    return manifest if manifest and manifest["serial"] == wh.manifest(spec)["serial"] + 1 else None
 
-def upsert_fact(wh: Warehouse, rows: DataFrame, *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> int:
-    """Upsert fact rows by (session_id, start_time). Returns the batch row count.
 
-    Any interrupted earlier upsert is finished first. Into an empty fact the batch is simply
-    appended (there is nothing to replace); otherwise it is prepared and published, and the prepared
-    copy made here is removed once published.
-    """
+def resume_pending(wh: Warehouse, spec: TableSpec = SONGPLAYS) -> bool:
+    """Publish a change that an interrupted run prepared. Returns whether there was one."""
+    manifest = pending(wh, spec)
+    if manifest:
+        log.info("publishing the prepared change of %s", spec.name)
+        wh.publish(spec, manifest)
+    return manifest is not None
+
+
+def upsert_fact(wh: Warehouse, rows: DataFrame, *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> int:
+    """Upsert fact rows by (session_id, start_time), in one commit. Returns the batch row count."""
     resume_pending(wh)
-    if wh.read(SONGPLAYS).isEmpty():
-        return wh.append(SONGPLAYS, number_batch(wh, rows), cache=False)
     prepared = prepare_upsert(wh, rows, max_broadcast_rows=max_broadcast_rows)
     if prepared is None:
         return 0
-    publish(wh, prepared)
-    files.remove_own(wh.spark, prepared.data)
-    return prepared.batch_rows
+    wh.publish(SONGPLAYS, prepared[0])
+    return prepared[1]
+
+
+def upsert_by_key(wh: Warehouse, spec: TableSpec, rows: DataFrame, *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> int:
+    """Upsert the rows of a table stored in buckets by its key, in one commit. Returns the batch row count.
+
+    Only the buckets of the batch's keys are read and rewritten."""
+    resume_pending(wh, spec)
+    batch = stable_copy(with_partition_columns(rows.select(*spec.names), spec))
+    prepared = prepare_replacement(wh, spec, batch, list(spec.key), max_broadcast_rows=max_broadcast_rows)
+    if prepared is None:
+        return 0
+    wh.publish(spec, prepared[0])
+    return prepared[1]

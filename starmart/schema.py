@@ -17,6 +17,11 @@ BIGINT = T.LongType()
 SMALLINT = T.ShortType()
 DOUBLE = T.DoubleType()
 
+# Columns that only arrange a table's files: the UTC day of a play, and a hash of the key.
+PLAY_DATE = "play_date"
+BUCKET = "bucket"
+BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Col:
@@ -110,7 +115,7 @@ SONGPLAYS = TableSpec(
         Col("user_agent", STRING, required=True, max_bytes=200),
     ),
     key=("songplay_id",),
-    partition_by=("play_date",),
+    partition_by=(PLAY_DATE,),
 )
 
 USERS = TableSpec(
@@ -135,6 +140,7 @@ SONGS = TableSpec(
         Col("duration", DOUBLE, required=True),
     ),
     key=("song_id",),
+    partition_by=(BUCKET,),
 )
 
 ARTISTS = TableSpec(
@@ -147,6 +153,7 @@ ARTISTS = TableSpec(
         Col("longitude", DOUBLE),
     ),
     key=("artist_id",),
+    partition_by=(BUCKET,),
 )
 
 TIME = TableSpec(

@@ -1,16 +1,21 @@
-"""Path-based parquet tables for the star schema: create, drop, reset, read and checked append.
+"""Parquet tables for the star schema: create, drop, reset, read, checked append and replaced partitions.
 
-A :class:`Warehouse` is a folder holding one parquet folder per table. Every append first checks the
-table's declared rules over the whole input in one aggregation and writes only if all hold. The fact
-is stored partitioned by ``play_date`` (UTC day of ``start_time``) so an upsert rewrites only the days
-its batch touches; that column is hidden on read.
+A :class:`Warehouse` is a folder holding one folder per table. Every write goes to folders of its own, which
+no reader looks at until the table's ``MANIFEST`` names them. That small file lists the live folders of each
+partition and is replaced in one step, so a reader sees the table before or after a write, never between, and
+a write that stops half-way changes nothing.
+
+Appends first check the table's declared rules over the whole input in one aggregation and write only if all
+hold. The fact is partitioned by ``play_date`` (UTC day of ``start_time``), songs and artists by a hash of
+their id (``bucket``), so an upsert rewrites only what its batch touches. These columns are hidden on read.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -21,33 +26,42 @@ from pyspark.sql import types as T
 
 from starmart.functions.calendar import utc_date
 from starmart.operators.quality import check_rules, rule_conditions
-from starmart.schema import ALL_TABLES, SONGPLAYS, TableSpec
+from starmart.schema import ALL_TABLES, BUCKET, BUCKETS, PLAY_DATE, SONGPLAYS, TableSpec
 from starmart.session import new_work_dir
 from starmart.sources import files
 
 log = logging.getLogger(__name__)
 
-PLAY_DATE = "play_date"
+PARTITION_TYPES = {PLAY_DATE: T.DateType(), BUCKET: T.IntegerType()}
+WRITE = "write"  # names the folder of one write inside a partition
 
 
 def storage_schema(spec: TableSpec) -> T.StructType:
     """The declared columns plus the storage partition columns."""
-    schema = spec.schema
-    for p in spec.partition_by:
-        schema = schema.add(T.StructField(p, T.DateType(), True))
-    return schema
+    return T.StructType(spec.schema.fields + [T.StructField(p, PARTITION_TYPES[p], True) for p in spec.partition_by])
+
+
+def bucket_of(key: str | Column) -> Column:
+    """The storage bucket of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
 def with_partition_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the storage partition columns of ``spec`` (only the fact has one: ``play_date``)."""
+    """Add the storage partition columns of ``spec``: the day of a play, or the bucket of the table's key."""
     if PLAY_DATE in spec.partition_by and PLAY_DATE not in df.columns:
         df = df.withColumn(PLAY_DATE, utc_date("start_time"))
+    if BUCKET in spec.partition_by and BUCKET not in df.columns:
+        df = df.withColumn(BUCKET, bucket_of(spec.key[0]))
     return df
 
 
-def cluster_by_time(df: DataFrame) -> DataFrame:
-    """Range-partition fact rows by (play_date, start_time) before a day-partitioned write."""
-    return df.repartitionByRange(PLAY_DATE, "start_time")
+def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Gather the rows of a partition before a write, so that files stay few and a large one has many tasks.
+
+    Fact rows are range-partitioned by day and time; buckets are rebalanced at run time by their size."""
+    if PLAY_DATE in spec.partition_by:
+        return df.repartitionByRange(PLAY_DATE, "start_time")
+    return df.hint("rebalance", BUCKET) if BUCKET in spec.partition_by else df
 
 
 class Warehouse:
@@ -57,7 +71,7 @@ class Warehouse:
     (``<root>/<table>/CURRENT`` -> ``<root>/<table>/v-<id>/``). Creating a table starts a new empty
     version; dropping one clears ``CURRENT``. A version is deleted only if this object created it in
     the same run; older versions are left in place, so dropping or resetting never removes data that
-    another run wrote.
+    another run wrote. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -126,9 +140,53 @@ class Warehouse:
         self.drop(ALL_TABLES)
         self.create(ALL_TABLES)
 
-    def read(self, spec: TableSpec, *, keep_partitions: bool = False) -> DataFrame:
-        df = self.spark.read.schema(storage_schema(spec)).parquet(self.path(spec))
-        return df if keep_partitions else df.select(*spec.names)
+    def manifest(self, spec: TableSpec) -> dict:
+        """``serial``, the number of writes so far, and ``parts``, the live write folders of each partition."""
+        marker = f"{self.path(spec)}/MANIFEST"
+        return json.loads(files.read_marker(self.spark, marker)) if files.exists(self.spark, marker) else {"serial": 0, "parts": {}}
+
+    def publish(self, spec: TableSpec, manifest: dict) -> None:
+        """Make ``manifest`` the table's content, in one step. Doing so again changes nothing."""
+        files.write_marker(self.spark, f"{self.path(spec)}/MANIFEST", json.dumps(manifest))
+
+    def prepare(self, spec: TableSpec, rows: DataFrame, replace: Collection[str] = ()) -> dict:
+        """Write ``rows`` without showing them, and return the manifest that does.
+
+        ``rows`` has the declared and the partition columns. In that manifest they are the whole content of the
+        partitions named in ``replace`` (such as ``bucket=3``), and are added to all others."""
+        before, root = self.manifest(spec), self.path(spec)
+        folder = f"{WRITE}=w{uuid.uuid4().hex[:12]}"
+        rows = clustered(rows, spec).select(*spec.names, *spec.partition_by)
+        parts = {part: written for part, written in before["parts"].items() if part not in replace}
+        if spec.partition_by:
+            rows.withColumn(WRITE, F.lit(folder.split("=")[1])).write.mode("append").partitionBy(*spec.partition_by, WRITE).parquet(root)
+            found = [d.rstrip("/").rsplit("/", 1)[-1] for d in files.list_dirs(self.spark, root)]
+            new = [part for part in found if files.exists(self.spark, f"{root}/{part}/{folder}")]
+        else:
+            rows.write.parquet(f"{root}/{folder}")
+            new = ["."]
+        self._made |= {f"{spec.name}/{root.rsplit('/', 1)[-1]}/{part}/{folder}" for part in new}
+        return {"serial": before["serial"] + 1, "parts": parts | {part: [*parts.get(part, []), folder] for part in new}}
+
+    def remove_replaced(self, spec: TableSpec) -> int:
+        """Delete the write folders that this object made and the table no longer names. Returns their number.
+
+        Readers that began before the last write still need them, so call this when none is left."""
+        version = self.path(spec).rsplit("/", 1)[-1]
+        live = {f"{spec.name}/{version}/{part}/{w}" for part, written in self.manifest(spec)["parts"].items() for w in written}
+        old = {made for made in self._made if made.startswith(f"{spec.name}/{version}/")} - live
+        for made in old:
+            files.remove_own(self.spark, f"{self.root}/{made}")
+        self._made -= old
+        return len(old)
+
+    def read(self, spec: TableSpec, *, keep_partitions: bool = False, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions (such as ``play_date=2027-01-11``)."""
+        root = self.path(spec)
+        folders = [f"{root}/{p}/{w}" for p, written in self.manifest(spec)["parts"].items() if parts is None or p in parts for w in written]
+        schema = storage_schema(spec)
+        df = self.spark.read.schema(schema).option("basePath", root).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        return df.select(*schema.names) if keep_partitions else df.select(*spec.names)
 
     def append(
         self,
@@ -145,9 +203,7 @@ class Warehouse:
 
         ``cache`` keeps a computed input between the two passes (check, write); pass False when the
         input is a plain scan or already checkpointed, where reading it twice is cheaper than keeping
-        a copy. On a rule violation nothing is written. Rows of a day-partitioned table are
-        range-clustered by (day, start_time) first, so each task writes a contiguous slice of time
-        into one or two day folders and a busy day is spread over many tasks.
+        a copy. On a rule violation nothing is written.
 
         Columns match by name; ``by_position=True`` feeds the i-th column of ``df`` into the i-th
         declared column whatever its name (an ``INSERT INTO t SELECT ...`` without a column list).
@@ -167,13 +223,7 @@ class Warehouse:
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n = check_rules(rows, spec, unit=unit, extra=extra) if check else rows.count()
-            out = rows.select(*spec.names, *spec.partition_by)
-            if spec.partition_by:
-                out = cluster_by_time(out)
-            writer = out.write.mode("append")
-            if spec.partition_by:
-                writer = writer.partitionBy(*spec.partition_by)
-            writer.parquet(self.path(spec))
+            self.publish(spec, self.prepare(spec, rows))
         finally:
             if cache:
                 rows.unpersist()

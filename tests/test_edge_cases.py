@@ -66,7 +66,7 @@ def test_reset_forgets_prepared_work(spark, play):
     wh.create([SONGPLAYS])
     upsert_fact(wh, play())
     prepare_upsert(wh, play(session_id=8))
-    assert len(pending(wh)) == 1
+    assert pending(wh)
     wh.reset()
     assert upsert_fact(wh, play(session_id=9)) == 1
     assert [r.session_id for r in wh.read(SONGPLAYS).collect()] == [9]
