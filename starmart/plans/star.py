@@ -33,10 +33,12 @@ def plays(events: DataFrame) -> DataFrame:
 
 
 def fact_rows(
-    events: DataFrame, songs: DataFrame, *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    events: DataFrame, songs: DataFrame, *, open_titles: bool = False, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Fact rows without surrogate ids: one per (play, catalogue row with the play's exact title).
 
+    ``open_titles`` adds the title of plays that the catalogue lacks, so that a stored fact can take their song later.
+
     The catalogue side is reduced to the three columns the fact needs before the join; the join
     broadcasts it only after measuring it, and otherwise salts hot titles.
     """
@@ -56,6 +58,7 @@ def fact_rows(
         "session_id",
         "location",
         "user_agent",
+        *([F.when(F.col("_title").isNull(), F.col("song")).alias("open_title")] if open_titles else []),
     )
 
 

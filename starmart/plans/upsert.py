@@ -18,15 +18,15 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.identity import assign_identity, stable_copy
-from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from starmart.operators.quality import check_rules
 from starmart.schema import SONGPLAYS, TableSpec
 from starmart.sources import files
-from starmart.sources.warehouse import Warehouse, with_partition_columns
+from starmart.sources.warehouse import Warehouse, storage_schema, with_storage_columns
 
 log = logging.getLogger(__name__)
 
@@ -40,13 +40,13 @@ def delete_matching(target: DataFrame, batch_keys: DataFrame, keys: list[str] =
 
 
 def number_batch(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Batch fact rows with new ids above every id the fact has used, plus ``play_date``.
+    """Batch fact rows with new ids above every id the fact has used, plus its storage columns.
 
     The batch is checkpointed first, so its row count and its ids stay fixed; the id range is
     reserved in the warehouse before anything is written.
     """
     numbered = assign_identity(rows, wh.reserve_ids, "songplay_id")
-    return with_partition_columns(numbered, SONGPLAYS).select(*SONGPLAYS.names, *SONGPLAYS.partition_by)
+    return with_storage_columns(numbered, SONGPLAYS).select(*storage_schema(SONGPLAYS).names)
 
 
 def append_fact(wh: Warehouse, rows: DataFrame) -> int:
@@ -115,9 +115,35 @@ def upsert_by_key(wh: Warehouse, spec: TableSpec, rows: DataFrame, *, max_broadc
 
     Only the buckets of the batch's keys are read and rewritten."""
     resume_pending(wh, spec)
-    batch = stable_copy(with_partition_columns(rows.select(*spec.names), spec))
+    batch = stable_copy(with_storage_columns(rows.select(*spec.names), spec))
     prepared = prepare_replacement(wh, spec, batch, list(spec.key), max_broadcast_rows=max_broadcast_rows)
     if prepared is None:
         return 0
     wh.publish(spec, prepared[0])
     return prepared[1]
+
+
+def attach_songs(wh: Warehouse, songs: DataFrame) -> int:
+    """Give stored plays whose title the catalogue lacked the song and artist of new staged song rows.
+
+    A play gets one row per new song row with its exact title; the first keeps the play's id. All other rows
+    stay as they are, and days without such plays are not rewritten. Returns the number of days rewritten.
+    """
+    resume_pending(wh)
+    same_title = Window.partitionBy("title").orderBy("song_id", "artist_id")
+    new = songs.where("title is not null").select("title", "song_id", "artist_id", F.row_number().over(same_title).alias("copy"))
+    new = stable_copy(new.select([F.col(c).alias(f"_{c}") for c in new.columns]))
+    waiting = wh.read(SONGPLAYS, keep_partitions=True).where("open_title is not null").select("open_title", "play_date").distinct()
+    days = lookup_join(waiting, new.where("_copy = 1"), "open_title", "_title", "left_semi").select(F.col("play_date").cast("string")).distinct()
+    parts = {f"play_date={r[0]}" for r in days.collect()}  # one row per day at most
+    if not parts:
+        return 0
+    plays = lookup_join(wh.read(SONGPLAYS, keep_partitions=True, parts=parts), new, "open_title", "_title")
+    found = F.col("_title").isNotNull()
+    filled = {c: F.when(found, F.col(f"_{c}")).otherwise(F.col(c)) for c in ("song_id", "artist_id")}
+    plays = plays.withColumns(filled | {"open_title": F.when(~found, F.col("open_title"))})
+    columns = storage_schema(SONGPLAYS).names
+    more = assign_identity(plays.where("_copy > 1").select(*[c for c in columns if c != "songplay_id"]), wh.reserve_ids, "songplay_id")
+    rows = plays.where("_copy is null or _copy = 1").select(*columns).unionByName(more)
+    wh.publish(SONGPLAYS, wh.prepare(SONGPLAYS, rows, replace=parts))
+    return len(parts)

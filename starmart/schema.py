@@ -35,12 +35,15 @@ class Col:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A declared table: its columns in order, declared key and storage partition columns."""
+    """A declared table: its columns in order, declared key, storage partition columns and hidden columns.
+
+    Hidden columns are stored for the library's own use and never returned to readers."""
 
     name: str
     columns: tuple[Col, ...]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    hidden: tuple[Col, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -116,6 +119,7 @@ SONGPLAYS = TableSpec(
     ),
     key=("songplay_id",),
     partition_by=(PLAY_DATE,),
+    hidden=(Col("open_title", STRING),),  # the song a play names, while the catalogue has no such title
 )
 
 USERS = TableSpec(

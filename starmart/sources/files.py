@@ -28,7 +28,7 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run (never a caller's data)."""
+    """Remove a folder or file this process created earlier in the same run (never a caller's data)."""
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -66,3 +66,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files directly inside ``path``; names that begin with '_' or '.' hold no rows."""
+    fs, p = _fs_path(spark, path)
+    names = [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isFile()]
+    return [n for n in names if n[0] not in "_."]

@@ -37,8 +37,9 @@ WRITE = "write"  # names the folder of one write inside a partition
 
 
 def storage_schema(spec: TableSpec) -> T.StructType:
-    """The declared columns plus the storage partition columns."""
-    return T.StructType(spec.schema.fields + [T.StructField(p, PARTITION_TYPES[p], True) for p in spec.partition_by])
+    """The declared columns, then the hidden ones and the storage partition columns."""
+    hidden = [T.StructField(c.name, c.dtype, True) for c in spec.hidden]
+    return T.StructType(spec.schema.fields + hidden + [T.StructField(p, PARTITION_TYPES[p], True) for p in spec.partition_by])
 
 
 def bucket_of(key: str | Column) -> Column:
@@ -46,8 +47,12 @@ def bucket_of(key: str | Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
-def with_partition_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the storage partition columns of ``spec``: the day of a play, or the bucket of the table's key."""
+def with_storage_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the storage columns of ``spec`` that ``df`` lacks: hidden ones as NULL, the day of a play, or the
+    bucket of the table's key."""
+    for c in spec.hidden:
+        if c.name not in df.columns:
+            df = df.withColumn(c.name, F.lit(None).cast(c.dtype))
     if PLAY_DATE in spec.partition_by and PLAY_DATE not in df.columns:
         df = df.withColumn(PLAY_DATE, utc_date("start_time"))
     if BUCKET in spec.partition_by and BUCKET not in df.columns:
@@ -64,6 +69,11 @@ def clustered(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.hint("rebalance", BUCKET) if BUCKET in spec.partition_by else df
 
 
+def _entry(part: str, name: str) -> str:
+    """Path of a write folder or file below the table's version; an unpartitioned table has one part, ''."""
+    return f"{part}/{name}" if part else name
+
+
 class Warehouse:
     """A folder of star-schema tables.
 
@@ -149,44 +159,73 @@ class Warehouse:
         """Make ``manifest`` the table's content, in one step. Doing so again changes nothing."""
         files.write_marker(self.spark, f"{self.path(spec)}/MANIFEST", json.dumps(manifest))
 
-    def prepare(self, spec: TableSpec, rows: DataFrame, replace: Collection[str] = ()) -> dict:
+    def prepare(self, spec: TableSpec, rows: DataFrame, replace: Collection[str] = (), without: Collection[str] = ()) -> dict:
         """Write ``rows`` without showing them, and return the manifest that does.
 
-        ``rows`` has the declared and the partition columns. In that manifest they are the whole content of the
-        partitions named in ``replace`` (such as ``bucket=3``), and are added to all others."""
+        ``rows`` has all storage columns. In that manifest they are the whole content of the partitions named in
+        ``replace`` (such as ``bucket=3``), and are added to all others. It leaves out the files in ``without``."""
         before, root = self.manifest(spec), self.path(spec)
         folder = f"{WRITE}=w{uuid.uuid4().hex[:12]}"
-        rows = clustered(rows, spec).select(*spec.names, *spec.partition_by)
-        parts = {part: written for part, written in before["parts"].items() if part not in replace}
+        rows = clustered(rows, spec).select(*storage_schema(spec).names)
+        parts = {part: self._left(root, part, live, without) for part, live in before["parts"].items() if part not in replace}
         if spec.partition_by:
             rows.withColumn(WRITE, F.lit(folder.split("=")[1])).write.mode("append").partitionBy(*spec.partition_by, WRITE).parquet(root)
             found = [d.rstrip("/").rsplit("/", 1)[-1] for d in files.list_dirs(self.spark, root)]
             new = [part for part in found if files.exists(self.spark, f"{root}/{part}/{folder}")]
         else:
             rows.write.parquet(f"{root}/{folder}")
-            new = ["."]
-        self._made |= {f"{spec.name}/{root.rsplit('/', 1)[-1]}/{part}/{folder}" for part in new}
+            new = [""]
+        self._made |= {f"{spec.name}/{root.rsplit('/', 1)[-1]}/{_entry(part, folder)}" for part in new}
         return {"serial": before["serial"] + 1, "parts": parts | {part: [*parts.get(part, []), folder] for part in new}}
 
+    def _left(self, root: str, part: str, live: list[str], without: Collection[str]) -> list[str]:
+        """The live folders and files of a partition without some files; a folder that loses one is listed by file."""
+        out = []
+        for name in live:
+            entry = _entry(part, name)
+            if entry in without:
+                continue
+            if any(f.startswith(f"{entry}/") for f in without):
+                out += [f"{name}/{f}" for f in files.data_files(self.spark, f"{root}/{entry}") if f"{entry}/{f}" not in without]
+            else:
+                out.append(name)
+        return out
+
     def remove_replaced(self, spec: TableSpec) -> int:
-        """Delete the write folders that this object made and the table no longer names. Returns their number.
+        """Delete files that this object wrote and the table no longer names. Returns how many folders and files.
 
         Readers that began before the last write still need them, so call this when none is left."""
         version = self.path(spec).rsplit("/", 1)[-1]
-        live = {f"{spec.name}/{version}/{part}/{w}" for part, written in self.manifest(spec)["parts"].items() for w in written}
-        old = {made for made in self._made if made.startswith(f"{spec.name}/{version}/")} - live
-        for made in old:
-            files.remove_own(self.spark, f"{self.root}/{made}")
-        self._made -= old
+        live = {f"{spec.name}/{version}/{_entry(part, name)}" for part, names in self.manifest(spec)["parts"].items() for name in names}
+        old = []
+        for folder in [made for made in self._made if made.startswith(f"{spec.name}/{version}/") and made not in live]:
+            if any(name.startswith(f"{folder}/") for name in live):
+                old += [f"{folder}/{f}" for f in files.data_files(self.spark, f"{self.root}/{folder}") if f"{folder}/{f}" not in live]
+            else:
+                old.append(folder)
+                self._made.discard(folder)
+        for path in old:
+            files.remove_own(self.spark, f"{self.root}/{path}")
         return len(old)
 
     def read(self, spec: TableSpec, *, keep_partitions: bool = False, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of some of its partitions (such as ``play_date=2027-01-11``)."""
-        root = self.path(spec)
-        folders = [f"{root}/{p}/{w}" for p, written in self.manifest(spec)["parts"].items() if parts is None or p in parts for w in written]
-        schema = storage_schema(spec)
-        df = self.spark.read.schema(schema).option("basePath", root).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
-        return df.select(*schema.names) if keep_partitions else df.select(*spec.names)
+        """The rows of a table, or of some of its partitions (such as ``play_date=2027-01-11``).
+
+        ``keep_partitions`` keeps all storage columns."""
+        live = self.manifest(spec)["parts"].items()
+        df = self.read_files(spec, [_entry(p, name) for p, names in live if parts is None or p in parts for name in names])
+        return df.select(*storage_schema(spec).names) if keep_partitions else df.select(*spec.names)
+
+    def read_files(self, spec: TableSpec, names: Collection[str] | None = None) -> DataFrame:
+        """The rows of some files or folders of a table, or of all live ones, with their file in ``_file``."""
+        root, schema = self.path(spec), storage_schema(spec)
+        if names is None:
+            names = [_entry(p, name) for p, live in self.manifest(spec)["parts"].items() for name in live]
+        if not names:
+            return self.spark.createDataFrame([], schema).withColumn("_file", F.lit(None).cast("string"))
+        df = self.spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{name}" for name in names])
+        file = F.substring_index("_metadata.file_path", f"/{root.rsplit('/', 1)[-1]}/", -1)
+        return df.select(*schema.names, file.alias("_file"))
 
     def append(
         self,
@@ -212,11 +251,11 @@ class Warehouse:
             if len(df.columns) < len(spec.columns):
                 raise ValueError(f"{spec.name}: {len(df.columns)} columns for {len(spec.columns)} declared")
             df = df.toDF(*spec.names, *df.columns[len(spec.columns):])
-        df = with_partition_columns(df, spec)
+        df = with_storage_columns(df, spec)
         aux = [c for c in df.columns if c.startswith("_")]  # helper columns used only by ``extra`` rules
         rows = df.select(
             *[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns],
-            *[F.col(p) for p in spec.partition_by],
+            *[F.col(c) for c in storage_schema(spec).names if c not in spec.names],
             *aux,
         )
         if cache:
