@@ -8,20 +8,21 @@ the full sets confirm it.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import scramble, split_words, window_set
 from starmart.operators.graph import connected_components
+from starmart.sources.files import remove_own
 
 SKETCH = 64
 CELLS = 1 << 19  # counters for how common retained values are; they set an order, not a result
-SIZE_STEP = 1.02  # sets whose sizes differ by less are in one class of size
+SIZE_STEP = 1.03  # sets whose sizes differ by less are in one class of size
 SHORT_LIST = 16  # up to so many members, comparing all costs less than looking for close ones
 
 
@@ -106,22 +107,27 @@ def full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(build, "digest binary, shingles array<long>").dropDuplicates(["digest"])
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of digests with intersection * 100 >= percent * union.
+def _sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (a, b) of digests with a column of ``table`` for both, as column_a and column_b."""
+    side = lambda name: table.select(F.col("digest").alias(name), F.col(column).alias(f"{column}_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
-    The sketch of the union, its k smallest hashes, first drops pairs whose estimate lies six standard
-    deviations under the limit.
-    """
+
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) without those whose estimate lies six standard deviations under the limit.
+
+    The k smallest hashes of a pair's union are its sketch; the share that both sets hold is the estimate."""
     share = percent / 100
     slack = 6 * math.sqrt(share * (1 - share) / SKETCH)
-    sketch = sets.select("digest", F.slice("shingles", 1, SKETCH).alias("s"))
-    side = lambda table, name, columns: table.select(F.col("digest").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-    both = pairs.join(side(sketch, "a", ["s"]), "a").join(side(sketch, "b", ["s"]), "b")
-    union = F.slice(F.sort_array(F.array_union("s_a", "s_b")), 1, SKETCH)
-    shared = F.size(F.array_intersect(F.array_intersect("s_a", "s_b"), union))
-    likely = both.where(shared >= (share - slack) * F.size(union)).select("a", "b")
-    whole = likely.join(side(sets, "a", ["shingles"]), "a").join(side(sets, "b", ["shingles"]), "b")
+    union = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
+    shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
+    return _sides(pairs, classes, "sketch").where(shared >= (share - slack) * F.size(union)).select("a", "b")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of digests with intersection * 100 >= percent * union, on full sets."""
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    whole = _sides(pairs, sets, "shingles")
     return whole.where(100 * common >= percent * (F.size("shingles_a") + F.size("shingles_b") - common)).select("a", "b")
 
 
@@ -135,9 +141,9 @@ def close_in_size(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (x, y) of digests that can be similar, x from the rows of ``sets`` with ``asks``.
 
     ``sets`` has digest, part, asks and shingles. In any common order of windows, two similar sets share one
-    of their first few; how few follows from both sizes, so sets meet by window and by class of size. Rare
-    windows come first. A variant that is too far from its group's common text has enough windows of its own
-    to fill these places, and meets only sets that share those. Pairs within a part are left out.
+    of their first few; how few follows from both sizes, so sets meet by window and by their classes of size.
+    Rare windows come first. A variant that is too far from its group's common text has enough windows of its
+    own to fill these places, and meets only sets that share those. Pairs within a part are left out.
     """
     share = percent / 100
     cell = F.col("v").bitwiseAND(F.lit(CELLS - 1)).cast("int")
@@ -145,12 +151,12 @@ def close_in_size(sets: DataFrame, percent: int) -> DataFrame:
     size_class = lambda n: math.floor(math.log(n) / math.log(SIZE_STEP))
 
     def places(size: int, asks: bool) -> list[tuple[int, int]]:
-        """(class of size, windows to look at) for one set."""
-        if not asks:
-            return [(size_class(size), size - math.ceil(share * size - 1e-9) + 1)]
+        """(code of both classes of size, windows to look at) for one set and every class of its partners."""
         low, high = max(1, math.ceil(share * size - 1e-9)), math.floor(size / share + 1e-9)
-        least = lambda c: max(low, math.floor(SIZE_STEP**c))
-        return [(c, size - math.ceil(share / (1 + share) * (size + least(c)) - 1e-9) + 1) for c in range(size_class(low), size_class(high) + 1)]
+        least = lambda c: max(low, math.ceil(SIZE_STEP**c - 1e-9))
+        own = size_class(size)
+        needed = lambda c: math.ceil(share / (1 + share) * (size + least(c)) - 1e-9)
+        return [((own << 16 | c) if asks else (c << 16 | own), size - needed(c) + 1) for c in range(size_class(low), size_class(high) + 1)]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
@@ -183,33 +189,62 @@ def close_in_size(sets: DataFrame, percent: int) -> DataFrame:
     return x.join(y, (x["key"] == y["key"]) & (F.col("x_part") != F.col("y_part")) & enough).select("x", "y")
 
 
-def linked_groups(lists: DataFrame, sets: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+class Tables:
+    """Intermediate tables as Parquet under a folder; each is removed once it has served."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.made: set[str] = set()
+
+    def store(self, table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{self.folder}/{name}")
+        self.made.add(name)
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    def remove(self, *names: str) -> None:
+        for name in self.made & set(names):
+            remove_own(self.spark, f"{self.folder}/{name}")
+            self.made.discard(name)
+
+
+def linked_groups(docs: DataFrame, classes: DataFrame, lists: DataFrame, words: int, percent: int, tables: Tables) -> DataFrame:
     """(node, component) of the members of ``lists`` (value, digest, head) that are similar to another.
 
     Members are first compared with their list's head only. Those outside the largest component that this
     gives a list are then compared with the members in other components: with all of them in a short list,
-    in a longer one with those that ``close_in_size`` finds.
+    in a longer one with those that ``close_in_size`` finds. Full sets are built only for pairs that the sketches
+    make likely, and for the open members of long lists.
     """
     ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    both = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("digest"))
+    ids = classes.select("digest", "doc_id")
+    sets_of = lambda wanted: full_sets(docs, ids.join(wanted.distinct(), "digest", "left_semi"), words)
+
     stars = lists.where("digest <> head").select(*ordered("digest", "head")).distinct()
-    links = stored(confirmed(stars, sets, percent), "star_links")
+    near = tables.store(likely(stars, classes, percent), "likely_stars")
+    links = tables.store(confirmed(near, tables.store(sets_of(both(near)), "star_sets"), percent), "star_links")
+    tables.remove("star_sets", "likely_stars")
     parts = connected_components(links, "a", "b")
 
     part = lists.join(parts, F.col("digest") == F.col("node"), "left").select("value", "digest", "head", F.coalesce("component", "digest").alias("part"))
-    part = stored(part, "parts")
+    part = tables.store(part, "parts")
     sizes = part.groupBy("value", "part").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy(F.col("value").alias("_value")).agg(F.max(F.struct("n", "part")).alias("_top"), F.sum("n").alias("_n"), F.count(F.lit(1)).alias("_parts"))
     asks = F.col("part") != F.col("_top.part")
     open_lists = part.where("digest <> head").join(largest.where("_parts > 1"), F.col("value") == F.col("_value"))
-    open_lists = stored(open_lists.select("value", "digest", "part", asks.alias("asks"), (F.col("_n") <= SHORT_LIST).alias("short")), "open_lists")
+    open_lists = tables.store(open_lists.select("value", "digest", "part", asks.alias("asks"), (F.col("_n") <= SHORT_LIST).alias("short")), "open_lists")
+    tables.remove("parts")
 
     short = open_lists.where("short")
     x, y = [short.select("value", F.col("digest").alias(c), F.col("part").alias(f"{c}_part"), F.col("asks").alias(f"{c}_asks")) for c in "xy"]
-    pairs = x.where("x_asks").join(y, "value").where("x_part <> y_part and (not y_asks or x < y)").select("x", "y")
+    pairs = x.where("x_asks").join(y, "value").where("x_part <> y_part and (not y_asks or x < y)").select(*ordered("x", "y")).distinct()
+    near = tables.store(likely(pairs.join(stars, ["a", "b"], "left_anti"), classes, percent), "likely_pairs")
     members = open_lists.where("not short").groupBy("digest").agg(F.first("part").alias("part"), F.max("asks").alias("asks"))
-    pairs = pairs.union(close_in_size(stored(members.join(sets, "digest"), "open_sets"), percent))
-    rest = pairs.select(*ordered("x", "y")).distinct()
-    more = stored(confirmed(rest.join(stars, ["a", "b"], "left_anti"), sets, percent), "more_links")
+    sets = tables.store(sets_of(both(near).union(members.select("digest"))), "open_sets")
+    close = close_in_size(members.join(sets, "digest"), percent).select(*ordered("x", "y"))
+    rest = near.union(close.join(stars, ["a", "b"], "left_anti")).distinct()
+    more = tables.store(confirmed(rest, sets, percent), "more_links")
+    tables.remove("open_sets", "open_lists", "likely_pairs")
 
     return connected_components(links.union(more), "a", "b")
 
@@ -228,20 +263,17 @@ def near_duplicates(docs: DataFrame, work_dir: str, words: int = 5, percent: int
     short lists, and in long ones with the sets that share its rarest windows.
     Intermediate tables are written under ``work_dir``.
     """
-    spark = docs.sparkSession
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{work_dir}/{name}")
-        return spark.read.parquet(f"{work_dir}/{name}")
-
-    info = stored(sketches(docs, words), "sketches")
-    by_class = info.where("n_shingles > 0").groupBy("digest")
-    classes = stored(by_class.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "classes")
-    lists = stored(inverted_lists(classes, percent), "all_lists")
-    lists = stored(with_heads(lists), "lists")
-    sets = stored(full_sets(docs, classes.join(lists.select("digest").distinct(), "digest", "left_semi"), words), "sets")
-
-    groups = linked_groups(lists, sets, percent, stored)
+    tables = Tables(docs.sparkSession, work_dir)
+    sketched = tables.store(sketches(docs, words), "sketches")
+    by_class = sketched.where("n_shingles > 0").groupBy("digest")
+    classes = tables.store(by_class.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "classes")
+    info = tables.store(sketched.drop("sketch"), "digests")
+    tables.remove("sketches")
+    every = tables.store(inverted_lists(classes, percent), "all_lists")
+    lists = tables.store(with_heads(every), "lists")
+    tables.remove("all_lists")
+
+    groups = linked_groups(docs, classes, lists, words, percent, tables)
     ids = groups.join(classes.select(F.col("digest").alias("node"), "doc_id"), "node")
     first = ids.groupBy("component").agg(F.min("doc_id").alias("_first"))
     named = groups.join(first, "component").select(F.col("node").alias("digest"), "_first")
