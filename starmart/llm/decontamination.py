@@ -8,15 +8,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import windows
+from starmart.operators.identity import stable_copy
 
 WINDOW = 8
 MIN_LITERALS = 4  # ordinary words that a template window needs besides its placeholders
 MIN_COVERED = 13  # words of an item that must match in order, or MIN_SHARE of a shorter item
 MIN_SHARE = 0.7
+FEW_ITEMS = 5  # a window that more different items have, such as an instruction, does not tell them apart
 MAX_SHARED_WINDOWS = 4_000_000  # benchmark hashes that are sent to every task as a filter, at most
 
 # words that measure something
@@ -118,25 +120,35 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Windows of eight words, or of a shorter item's length, are joined on their hashes: as they stand, and
     as templates in which numbers, units and names are placeholders. A template window needs four ordinary
     words. Windows of a kind at the same distance belong together; they count if they cover 13 words of the
-    item, or 70% of a shorter item. ``consistent``: every value of the item stands for one value in the
+    item, or 70% of a shorter item, and hold a window that tells the item apart: one that at most FEW_ITEMS
+    different items have, or else one that as few have as any of its own. So an instruction that opens many items is
+    none of them. Documents and items meet by these windows first. ``consistent``: every value of the item stands for one value in the
     document throughout; ``n_changed`` of the values differ. ``n_exact`` words are covered word for word,
     0 if too few. Consistent and exact finds are leaks (``leaked``); others are other texts of the same
     form. An item of one or two words leaks wherever they stand. Null and empty texts contain nothing; rows
     that share a doc_id are looked at as one document.
     """
     spark = docs.sparkSession
+    window = ["hash", "size", "exact"]
+    texts = benchmark.select(F.col("item_id").alias("id"), F.md5("text").alias("_text")).distinct()
     items = _window_rows(benchmark, "item_id", None).where("id is not null").dropDuplicates(["id", "at", "hash", "exact"])
-    items = items.persist()
+    shared_by = items.join(texts, "id").groupBy(*window).agg(F.count_distinct("_text").alias("_n"))
+    fewest = F.min("_n").over(Window.partitionBy("id", "exact"))
+    items = items.join(shared_by, window).withColumn("telling", F.col("_n") <= F.greatest(fewest, F.lit(FEW_ITEMS))).persist()
     sizes = [r[0] for r in items.select("size").distinct().collect()]
     known = None
     if items.count() <= MAX_SHARED_WINDOWS:
-        known = spark.sparkContext.broadcast(np.unique(np.array([r[0] for r in items.select("hash").distinct().collect()], np.int64).view(np.uint64)))
-    found = _window_rows(docs, "doc_id", sizes or [WINDOW], known)
-    item = items.select(F.col("id").alias("item_id"), F.col("size").alias("_size"), F.col("at").alias("_at"), F.col("hash").alias("_hash"), F.col("exact").alias("_exact"), F.col("n_words").alias("n_item_words"), F.col("slots").alias("_slots"))
-    met = found.join(item, (F.col("hash") == F.col("_hash")) & (F.col("size") == F.col("_size")) & (F.col("exact") == F.col("_exact")))
+        known = spark.sparkContext.broadcast(np.unique(items.select("hash").distinct().toArrow()["hash"].to_numpy().view(np.uint64)))
+    found = stable_copy(_window_rows(docs, "doc_id", sizes or [WINDOW], known))
+    items = items.select(*window, F.col("id").alias("item_id"), F.col("at").alias("_at"), F.col("n_words").alias("n_item_words"), F.col("slots").alias("_slots"), "telling")
+    candidates = found.join(items.where("telling"), window).select("id", "item_id").distinct()
+    wanted = candidates.join(items, "item_id").withColumnsRenamed({c: f"_{c}" for c in ("id", *window)})
+    same = [F.col(c) == F.col(f"_{c}") for c in window]
+    met = found.join(wanted, [F.col("id").eqNullSafe(F.col("_id")), *same])
+    met = met.select("id", "size", "exact", "at", "slots", "item_id", "_at", "n_item_words", "_slots", "telling")
     pairs = F.arrays_zip(F.col("_slots").alias("ours"), F.col("slots").alias("theirs"))
     runs = met.groupBy(F.col("id").alias("doc_id"), "item_id", "n_item_words", "size", "exact", (F.col("at") - F.col("_at")).alias("_shift")).agg(
-        F.sort_array(F.collect_set("_at")).alias("_starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_pairs")
+        F.sort_array(F.collect_set("_at")).alias("_starts"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("_pairs"), F.max("telling").alias("telling")
     )
     covered = F.aggregate(
         "_starts",
@@ -145,7 +157,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda a: a["n"],
     )
     ours = F.array_distinct(F.transform("_pairs", lambda p: p["ours"]))
-    runs = runs.select(
+    runs = runs.where("telling").select(
         "doc_id",
         "item_id",
         "exact",

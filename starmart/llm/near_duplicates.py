@@ -8,7 +8,7 @@ the full sets confirm it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from starmart.sources.files import remove_own
 SKETCH = 64
 CELLS = 1 << 19  # counters for how common retained values are; they set an order, not a result
 SIZE_STEP = 1.03  # sets whose sizes differ by less are in one class of size
+PARITY = [f"parity{i}" for i in range(8)]  # 512 bits
 SHORT_LIST = 16  # up to so many members, comparing all costs less than looking for close ones
 
 
@@ -143,7 +144,9 @@ def close_in_size(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has digest, part, asks and shingles. In any common order of windows, two similar sets share one
     of their first few; how few follows from both sizes, so sets meet by window and by their classes of size.
     Rare windows come first. A variant that is too far from its group's common text has enough windows of its
-    own to fill these places, and meets only sets that share those. Pairs within a part are left out.
+    own to fill these places, and meets only sets that share those. Pairs within a part are left out, and so are
+    those that differ too much: each set has a bit per cell that tells whether it has an odd number of windows
+    there, and every bit that two sets do not share is a window that only one of them has.
     """
     share = percent / 100
     cell = F.col("v").bitwiseAND(F.lit(CELLS - 1)).cast("int")
@@ -164,6 +167,7 @@ def close_in_size(sets: DataFrame, percent: int) -> DataFrame:
             shingles = batch.column("shingles")
             for i, (digest, part, asks) in enumerate(zip(*[batch.column(c).to_pylist() for c in ("digest", "part", "asks")])):
                 v = shingles[i].values.to_numpy()
+                odd = np.packbits(np.bincount(v & 511, minlength=512) & 1).view(np.int64)
                 ordered = v[np.lexsort((v, common[v & (CELLS - 1)]))].view(np.uint64)
                 for role in (False, True) if asks else (False,):
                     chosen = [(c, min(n, len(v))) for c, n in places(len(v), role) if n > 0]
@@ -177,16 +181,21 @@ def close_in_size(sets: DataFrame, percent: int) -> DataFrame:
                             pa.array([digest], pa.binary()).take(pa.array(np.zeros(len(at), np.int64))),
                             pa.array([part], pa.binary()).take(pa.array(np.zeros(len(at), np.int64))),
                             pa.array(np.full(len(at), role), pa.bool_()),
+                            *[pa.array(np.full(len(at), bits)) for bits in odd],
                         ],
-                        names=["key", "rest", "size", "digest", "part", "asks"],
+                        names=["key", "rest", "size", "digest", "part", "asks", *PARITY],
                     )
 
-    entries = sets.select("digest", "part", "asks", "shingles").mapInArrow(choose, "key long, rest int, size int, digest binary, part binary, asks boolean")
-    x = entries.where("asks").select("key", F.col("rest").alias("x_rest"), F.col("size").alias("x_size"), F.col("digest").alias("x"), F.col("part").alias("x_part"))
-    y = entries.where("not asks").select("key", F.col("rest").alias("y_rest"), F.col("size").alias("y_size"), F.col("digest").alias("y"), F.col("part").alias("y_part"))
+    bits = "".join(f", {c} long" for c in PARITY)
+    entries = sets.select("digest", "part", "asks", "shingles").mapInArrow(choose, f"key long, rest int, size int, digest binary, part binary, asks boolean{bits}")
+    named = lambda rows, name: rows.select("key", F.col("digest").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("part", "rest", "size", *PARITY)])
+    x, y = named(entries.where("asks"), "x"), named(entries.where("not asks"), "y")
+    both = F.col("x_size") + F.col("y_size")
     # the first window that two sets share has all others behind it
-    enough = (100 + percent) * F.least("x_rest", "y_rest") >= percent * (F.col("x_size") + F.col("y_size"))
-    return x.join(y, (x["key"] == y["key"]) & (F.col("x_part") != F.col("y_part")) & enough).select("x", "y")
+    enough = (100 + percent) * F.least("x_rest", "y_rest") >= percent * both
+    apart = sum((F.bit_count(F.col(f"x_{c}").bitwiseXOR(F.col(f"y_{c}"))) for c in PARITY), F.lit(0))
+    near = (100 + percent) * apart <= (100 - percent) * both
+    return x.join(y, (x["key"] == y["key"]) & (F.col("x_part") != F.col("y_part")) & enough & near).select("x", "y")
 
 
 class Tables:
@@ -207,22 +216,23 @@ class Tables:
             self.made.discard(name)
 
 
-def linked_groups(docs: DataFrame, classes: DataFrame, lists: DataFrame, words: int, percent: int, tables: Tables) -> DataFrame:
+def linked_groups(lists: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, tables: Tables, sketched: DataFrame | None = None) -> DataFrame:
     """(node, component) of the members of ``lists`` (value, digest, head) that are similar to another.
 
+    ``sets_of`` gives the full sets (digest, shingles) of the digests in a table; ``sketched`` their sketches, if any.
+
     Members are first compared with their list's head only. Those outside the largest component that this
     gives a list are then compared with the members in other components: with all of them in a short list,
     in a longer one with those that ``close_in_size`` finds. Full sets are built only for pairs that the sketches
-    make likely, and for the open members of long lists.
+    make likely, if there are any, and for the open members of long lists.
     """
     ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     both = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("digest"))
-    ids = classes.select("digest", "doc_id")
-    sets_of = lambda wanted: full_sets(docs, ids.join(wanted.distinct(), "digest", "left_semi"), words)
+    chosen = lambda pairs: likely(pairs, sketched, percent) if sketched else pairs
 
     stars = lists.where("digest <> head").select(*ordered("digest", "head")).distinct()
-    near = tables.store(likely(stars, classes, percent), "likely_stars")
-    links = tables.store(confirmed(near, tables.store(sets_of(both(near)), "star_sets"), percent), "star_links")
+    near = tables.store(chosen(stars), "likely_stars")
+    links = tables.store(confirmed(near, tables.store(sets_of(both(near).distinct()), "star_sets"), percent), "star_links")
     tables.remove("star_sets", "likely_stars")
     parts = connected_components(links, "a", "b")
 
@@ -238,9 +248,9 @@ def linked_groups(docs: DataFrame, classes: DataFrame, lists: DataFrame, words:
     short = open_lists.where("short")
     x, y = [short.select("value", F.col("digest").alias(c), F.col("part").alias(f"{c}_part"), F.col("asks").alias(f"{c}_asks")) for c in "xy"]
     pairs = x.where("x_asks").join(y, "value").where("x_part <> y_part and (not y_asks or x < y)").select(*ordered("x", "y")).distinct()
-    near = tables.store(likely(pairs.join(stars, ["a", "b"], "left_anti"), classes, percent), "likely_pairs")
+    near = tables.store(chosen(pairs.join(stars, ["a", "b"], "left_anti")), "likely_pairs")
     members = open_lists.where("not short").groupBy("digest").agg(F.first("part").alias("part"), F.max("asks").alias("asks"))
-    sets = tables.store(sets_of(both(near).union(members.select("digest"))), "open_sets")
+    sets = tables.store(sets_of(both(near).union(members.select("digest")).distinct()), "open_sets")
     close = close_in_size(members.join(sets, "digest"), percent).select(*ordered("x", "y"))
     rest = near.union(close.join(stars, ["a", "b"], "left_anti")).distinct()
     more = tables.store(confirmed(rest, sets, percent), "more_links")
@@ -273,7 +283,9 @@ def near_duplicates(docs: DataFrame, work_dir: str, words: int = 5, percent: int
     lists = tables.store(with_heads(every), "lists")
     tables.remove("all_lists")
 
-    groups = linked_groups(docs, classes, lists, words, percent, tables)
+    ids = classes.select("digest", "doc_id")
+    sets_of = lambda wanted: full_sets(docs, ids.join(wanted, "digest", "left_semi"), words)
+    groups = linked_groups(lists, sets_of, percent, tables, classes)
     ids = groups.join(classes.select(F.col("digest").alias("node"), "doc_id"), "node")
     first = ids.groupBy("component").agg(F.min("doc_id").alias("_first"))
     named = groups.join(first, "component").select(F.col("node").alias("digest"), "_first")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.hashing import scramble, split_words, window_set, windows, word_hashes
-from starmart.llm.near_duplicates import linked_groups, with_heads
+from starmart.llm.near_duplicates import Tables, linked_groups, with_heads
+from starmart.operators.joins import lookup_join
 
 
 def tune_bands(percent: int, hashes: int = 100, recall: float = 0.999) -> tuple[int, int]:
@@ -112,6 +113,11 @@ def paragraph_sets(docs: DataFrame, wanted: DataFrame, min_words: int, words: in
     return texts.mapInArrow(build, "digest binary, shingles array<long>")
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values that occur twice or more in a column, as ``_value``."""
+    return rows.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_value")
+
+
 def repeated_paragraphs(docs: DataFrame, work_dir: str, min_words: int = 20, words: int = 5, percent: int = 80) -> DataFrame:
     """One row for every paragraph of ``docs`` (``doc_id``, ``text``) that occurs again, alike or nearly.
 
@@ -122,18 +128,19 @@ def repeated_paragraphs(docs: DataFrame, work_dir: str, min_words: int = 20, wor
     have no paragraphs; a repeated row repeats its paragraphs. Equal paragraphs are one class from the
     start, so copies are never paired. Intermediate tables are written under ``work_dir``.
     """
-    spark = docs.sparkSession
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{work_dir}/{name}")
-        return spark.read.parquet(f"{work_dir}/{name}")
-
-    found = stored(paragraph_table(docs, min_words, words, *tune_bands(percent)), "paragraphs")
+    tables = Tables(docs.sparkSession, work_dir)
+    found = tables.store(paragraph_table(docs, min_words, words, *tune_bands(percent)), "paragraphs")
+    # most values belong to one class only; counting them bare leaves few rows to carry further
     classes = found.groupBy("digest").agg(F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n"))
+    classes = tables.store(classes, "classes")
+    found = tables.store(found.drop("bands"), "places")
+    tables.remove("paragraphs")
+    shared = tables.store(repeated_values(classes.select(F.explode("bands").alias("value")), "value"), "shared_values")
     lists = classes.select(F.explode("bands").alias("value"), "digest", F.col("n").cast("double").alias("weight"))
-    lists = stored(with_heads(lists), "lists")
-    sets = stored(paragraph_sets(docs, lists.select("digest").distinct(), min_words, words), "sets")
-    groups = linked_groups(lists, sets, percent, stored)
+    lists = tables.store(lookup_join(lists, shared, "value", "_value", "left_semi"), "shared_lists")
+    tables.remove("classes", "shared_values")
+    lists = tables.store(with_heads(lists), "lists")
+    groups = linked_groups(lists, lambda wanted: paragraph_sets(docs, wanted, min_words, words), percent, tables)
 
     places = found.select("doc_id", "paragraph", "n_words", "digest").join(groups, F.col("digest") == F.col("node"), "left")
     places = places.select("doc_id", "paragraph", "n_words", F.coalesce("component", "digest").alias("group"))
@@ -200,19 +207,17 @@ def repeated_text(docs: DataFrame, work_dir: str, min_words: int = 20) -> DataFr
     number of a passage's first word in its document, null for whole paragraphs; ``paragraph`` is its line. Passages overlap;
     those that touch a removed paragraph are left out, so one copy of each always stays.
     """
-    spark = docs.sparkSession
-    repeated_paragraphs(docs, work_dir, min_words).write.parquet(f"{work_dir}/repeated")
-    whole = spark.read.parquet(f"{work_dir}/repeated")
-    passage_table(docs, min_words).write.parquet(f"{work_dir}/passages")
-    passages = spark.read.parquet(f"{work_dir}/passages")
-
-    often = passages.groupBy(F.col("digest").alias("_digest")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    left = passages.join(often, F.col("digest") == F.col("_digest"), "left_semi")
+    tables = Tables(docs.sparkSession, f"{work_dir}/passages")
+    repeated_paragraphs(docs, f"{work_dir}/paragraphs", min_words).write.parquet(f"{work_dir}/repeated")
+    whole = docs.sparkSession.read.parquet(f"{work_dir}/repeated")
+    passages = tables.store(passage_table(docs, min_words), "all")
+    often = tables.store(repeated_values(passages, "digest"), "often")
+    left = tables.store(lookup_join(passages, often, "digest", "_value", "left_semi"), "repeated")
+    tables.remove("all", "often")
     gone = whole.where("removed").select(F.col("doc_id").alias("_id"), F.col("paragraph").alias("_paragraph")).distinct()
     for end in ("begins_in", "ends_in"):
         left = left.join(gone, (F.col("doc_id") == F.col("_id")) & (F.col(end) == F.col("_paragraph")), "left_anti")
-    left.write.parquet(f"{work_dir}/repeated_passages")
-    left = spark.read.parquet(f"{work_dir}/repeated_passages")
+    left = tables.store(left, "left")
     place = F.struct("doc_id", "start", "paragraph")
     first = left.groupBy(F.col("digest").alias("_digest")).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
     found = left.join(first, F.col("digest") == F.col("_digest")).select(

@@ -136,6 +136,24 @@ def test_leaks_word_for_word(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).where("leaked").collect()} == {(i, i) for i in range(3)}
 
 
+def test_leaks_of_items_with_a_common_opening(spark):
+    """An instruction that many items share is no leak; whoever copies an item's own words has leaked it."""
+    opening = "Read the following question with care and then choose the best answer"
+    ends = [sentence(20) for _ in range(30)]
+    items = [f"{opening} {end}" for end in ends] + [f"{opening} {ends[0]}"]
+    texts = [f"{sentence(30)} {opening} {sentence(30)}" for _ in range(20)] + [f"{sentence(9)} {items[i]} {sentence(9)}" for i in range(5)] + [f"{sentence(9)} {ends[7]}", None]
+    want = set()
+    for d, text in enumerate(texts):
+        has = {" ".join((text or "").split()[i : i + 13]) for i in range(len((text or "").split()) - 12)}
+        for i, item in enumerate(items):
+            w = item.split()
+            # 13 words in a row, of which some window of eight holds words of the item's own end
+            if any(" ".join(w[k : k + 13]) in has for k in range(len(w) - 12)) and any(" ".join(w[k : k + 8]) in (text or "") for k in range(5, len(w) - 7)):
+                want.add((d, i))
+    tables = [spark.createDataFrame(list(enumerate(t)), f"{key} long, text string") for key, t in (("doc_id", texts), ("item_id", items))]
+    assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).where("leaked").collect()} == want == {(20, 0), (20, 30), *((20 + i, i) for i in range(1, 5)), (25, 7)}
+
+
 def test_leak_with_one_other_name(spark, tmp_path):
     item = "In the morning Tom bought 3 apples and Tom paid 12 dollars for all of the fruit in town."
     for table, key, text in (("documents", "doc_id", item.replace("Tom", "Ann", 1)), ("benchmark", "item_id", item)):
