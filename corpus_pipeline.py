@@ -18,6 +18,9 @@ from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
 
 
+ANYWHERE = 3
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
     return judge_quality(docs, read_table(spark, sf_dir, "labels"), with_row=True).where("kept").select("row.*")
@@ -43,10 +46,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item of more than ANYWHERE words.
+
+    Shorter items, such as "Yes", stand in any text."""
     rows = with_row_keys(spark, docs, "leak-rows")
     found = find_leaks(rows.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    leaks = found.where("leaked").select(F.col("doc_id").alias("_row")).distinct()
+    leaks = found.where(F.col("leaked") & (F.col("n_item_words") > ANYWHERE)).select(F.col("doc_id").alias("_row")).distinct()
     return rows.join(leaks, F.col("_key") == F.col("_row"), "left_anti").select(*docs.columns)
 
 
