@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NUMBER_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+FRACTION = r"\A[+-]?[0-9]+\.0*[1-9][0-9]*\z"  # a plain number that is not whole, however small its fraction
 DIGITS = r"\A[0-9]+\z"
 
 
@@ -62,7 +63,7 @@ def convert_text(c: Column | str, dtype: T.DataType) -> Column:
     blank = c.isNull() | (c == F.lit(""))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         number = c.try_cast(T.DecimalType(38, 9))
-        return F.when(~blank & c.rlike(NUMBER_TEXT) & (number == F.floor(number)), number.try_cast(dtype))
+        return F.when(~blank & c.rlike(NUMBER_TEXT) & ~c.rlike(FRACTION) & (number == F.floor(number)), number.try_cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(~blank & c.rlike(NUMBER_TEXT), c.try_cast(dtype))
     raise TypeError(f"no text conversion to {dtype}")

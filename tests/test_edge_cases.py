@@ -42,9 +42,9 @@ def test_json_documents(spark):
 
 
 def test_numbers(spark):
-    texts = ["1.799e12", "1799000000000", "-5", "5.0", "5.5", "x", ""]
+    texts = ["1.799e12", "1799000000000", "-5", "5.0", "5.5", "x", "", "1.0000000001", "5.000000000000"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(convert_text("t", T.LongType())).collect()
-    assert [r[0] for r in rows] == [1799000000000, 1799000000000, -5, 5, None, None, None]
+    assert [r[0] for r in rows] == [1799000000000, 1799000000000, -5, 5, None, None, None, None, 5]
 
 
 def test_long_chain_is_one_component(spark):
