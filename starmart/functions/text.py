@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 NUMBER_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 FRACTION = r"\A[+-]?[0-9]+\.0*[1-9][0-9]*\z"  # a plain number that is not whole, however small its fraction
 DIGITS = r"\A[0-9]+\z"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -99,25 +99,20 @@ def dim_time(events: DataFrame) -> DataFrame:
     return ts.select("start_time", *calendar_parts("start_time")).select(*TIME.names)
 
 
-def current_users(events: DataFrame, batch: DataFrame | None = None) -> DataFrame:
+def latest_events(events: DataFrame) -> DataFrame:
     """One row per user from their latest event: greatest ts, then session_id, then item_in_session.
 
-    A batch row beats an older row tied on all three. Computed as a single grouped ``max`` over a
-    struct ordered by those keys, so each task sends one candidate per user (skew-safe).
+    Returns the columns of ``users`` and those three. Computed as a single grouped ``max`` over a struct
+    ordered by those keys, so each task sends one candidate per user (skew-safe).
     """
-    cols = ["user_id", "ts", "session_id", "item_in_session", "first_name", "last_name", "gender", "level"]
-    union = events.select(*cols, F.lit(0).alias("_src"))
-    if batch is not None:
-        union = union.unionByName(batch.select(*cols, F.lit(1).alias("_src")))
-    best = F.max(
-        F.struct("ts", "session_id", "item_in_session", "_src", "first_name", "last_name", "gender", "level")
-    ).alias("_best")
-    return (
-        union.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(best)
-        .select("user_id", "_best.first_name", "_best.last_name", "_best.gender", "_best.level")
-    )
+    order = ["ts", "session_id", "item_in_session"]
+    best = F.max(F.struct(*order, "first_name", "last_name", "gender", "level")).alias("_best")
+    return events.where("user_id is not null").groupBy("user_id").agg(best).select(*USERS.names[:1], *[f"_best.{c}" for c in [*USERS.names[1:], *order]])
+
+
+def current_users(events: DataFrame) -> DataFrame:
+    """One row per user, as in their latest event."""
+    return latest_events(events).select(*USERS.names)
 
 
 def source_star_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from starmart.operators.identity import assign_identity, stable_copy
 from starmart.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from starmart.operators.quality import check_rules
-from starmart.schema import SONGPLAYS, TableSpec
+from starmart.plans.star import latest_events
+from starmart.schema import BUCKET, CURRENT_USERS, SONGPLAYS, TableSpec
 from starmart.sources import files
 from starmart.sources.warehouse import Warehouse, storage_schema, with_storage_columns
 
@@ -123,6 +124,24 @@ def upsert_by_key(wh: Warehouse, spec: TableSpec, rows: DataFrame, *, max_broadc
     return prepared[1]
 
 
+def upsert_users(wh: Warehouse, events: DataFrame) -> int:
+    """Keep one row per user, as in their latest event. Returns how many users take their row from ``events``.
+
+    Each stored row knows the place of its event, so this reads only the new events and the buckets of their
+    users. An event that came late changes nothing; a new one replaces a stored one of the same place."""
+    resume_pending(wh, CURRENT_USERS)
+    latest = stable_copy(with_storage_columns(latest_events(events), CURRENT_USERS))
+    parts = {f"{BUCKET}={r[0]}" for r in latest.select(BUCKET).distinct().collect()}
+    place = F.struct(*[c.name for c in CURRENT_USERS.hidden])
+    stored = wh.read(CURRENT_USERS, keep_partitions=True, parts=parts).select(F.col("user_id").alias("_user"), place.alias("_place"))
+    newer = latest.join(stored, F.col("user_id") == F.col("_user"), "left").where(F.col("_user").isNull() | (place >= F.col("_place")))
+    prepared = prepare_replacement(wh, CURRENT_USERS, stable_copy(newer.drop("_user", "_place")), ["user_id"])
+    if prepared is None:
+        return 0
+    wh.publish(CURRENT_USERS, prepared[0])
+    return prepared[1]
+
+
 def attach_songs(wh: Warehouse, songs: DataFrame) -> int:
     """Give stored plays whose title the catalogue lacked the song and artist of new staged song rows.
 

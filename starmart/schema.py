@@ -134,6 +134,15 @@ USERS = TableSpec(
     key=("user_id",),
 )
 
+# One row per user, with the place of the event it comes from, so that later events can be merged into it.
+CURRENT_USERS = TableSpec(
+    "current_users",
+    USERS.columns,
+    key=("user_id",),
+    partition_by=(BUCKET,),
+    hidden=(Col("ts", BIGINT), Col("session_id", INT), Col("item_in_session", INT)),
+)
+
 SONGS = TableSpec(
     "songs",
     (

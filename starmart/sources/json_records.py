@@ -8,9 +8,9 @@ per row, no Python. Rules:
   (by-name load). Key names match exactly, case included; missing keys and JSON null give NULL;
   unknown keys are ignored.
 * Numeric columns take JSON numbers or numeric strings; '' gives NULL; integer columns take whole
-  numbers that fit their width.
+  numbers that fit their width, and of strings only plain digits (12.0 is a whole number, "12.0" is not).
 * A document is bad for one reason, checked in this order: ``malformed`` (not one complete JSON
-  object), ``type`` (a value does not convert), ``length`` (a string over its UTF-8 byte limit after
+  object, or an object that repeats a key), ``type`` (a value does not convert), ``length`` (a string over its UTF-8 byte limit after
   unescaping).
 
 Strict loads fail on any bad document and write nothing; lenient loads write the good rows and set the
@@ -24,8 +24,9 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starmart.functions.text import conversion_failed, convert_text, utf8_bytes
+from starmart.functions.text import WHOLE_NUMBER, conversion_failed, convert_text, utf8_bytes
 from starmart.schema import TableSpec
 
 END = "end-of-record"
@@ -65,6 +66,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def _inexact_string(path: str, text: Column) -> Column:
+    """Whether the value at ``path`` is a JSON string of other characters than digits, such as "1e3"."""
+    kind = F.schema_of_variant(F.try_variant_get("_v", F.lit(path.replace("$", "$[0]", 1)), "variant"))
+    return F.coalesce((text != "") & ~text.rlike(WHOLE_NUMBER) & (kind == "STRING"), F.lit(False))
+
+
 def classify(df: DataFrame, text_col: str, spec: TableSpec, paths: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Typed ``spec`` columns plus ``_reason`` (NULL for a good document) for every input row.
 
@@ -76,18 +83,21 @@ def classify(df: DataFrame, text_col: str, spec: TableSpec, paths: Sequence[str]
     whole = F.concat(F.lit("["), F.col(text_col), F.lit(f',"{END}"]'))
     parsed = spread(df).select(*keep, F.col(text_col).alias("_text"), F.try_parse_json(whole).alias("_v"))
     texts = [F.try_variant_get(F.col("_v"), F.lit(p.replace("$", "$[0]", 1)), "string") for p in paths]
-    complete = (F.try_variant_get("_v", F.lit("$[1]"), "string") == END) & F.schema_of_variant(F.try_variant_get("_v", F.lit("$[0]"), "variant")).startswith("OBJECT")
+    complete = (F.try_variant_get("_v", F.lit("$[1]"), "string") == END) & F.try_variant_get("_v", F.lit("$[2]"), "variant").isNull() & F.schema_of_variant(F.try_variant_get("_v", F.lit("$[0]"), "variant")).startswith("OBJECT")
     extracted = parsed.select(
         *keep,
         "_text",
         F.coalesce(complete, F.lit(False)).alias("_object"),
         *[t.alias(f"_t{i}") for i, t in enumerate(texts)],
+        *[_inexact_string(p, t).alias(f"_s{i}") for i, (p, t, c) in enumerate(zip(paths, texts, spec.columns)) if isinstance(c.dtype, T.IntegralType)],
     )
     type_bad: Column = F.lit(False)
     length_bad: Column = F.lit(False)
     for i, c in enumerate(spec.columns):
         t = F.col(f"_t{i}")
         type_bad = type_bad | F.coalesce(conversion_failed(t, c.dtype), F.lit(False))
+        if isinstance(c.dtype, T.IntegralType):
+            type_bad = type_bad | F.col(f"_s{i}")
         if c.max_bytes is not None:
             length_bad = length_bad | F.coalesce(utf8_bytes(t) > c.max_bytes, F.lit(False))
     reason = (

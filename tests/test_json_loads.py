@@ -123,3 +123,15 @@ def test_song_docs_by_key_name(spark):
         load_song_docs(wh, docs, strict=True)
     assert wh.read(STAGING_SONGS).count() == 0
     assert load_song_docs(wh, docs, strict=False) == (3, 4)
+
+
+def test_numbers_in_strings_and_text_after_the_object(spark):
+    """Whole-number columns take 12.0 and 1e3 as numbers, but only digits as strings."""
+    lines = [
+        good(sessionId=12.0), good().replace('"sessionId": 7', '"sessionId": 1e3'), good(sessionId="12"),
+        good(sessionId="12.0"), good(sessionId="1e3"), good(length="1e3"),
+        f'{good()},"end-of-record"', f"{good()},null", f"{good()} x", f'{good()},"end-of-record",null',
+    ]
+    rows = classified(spark, lines)
+    assert [(rows[i].session_id, rows[i]._reason) for i in (1, 2, 3)] == [(12, None), (1000, None), (12, None)]
+    assert [rows[i]._reason for i in range(4, 11)] == ["type", "type", None, *["malformed"] * 4]

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starmart.plans import builds
 from starmart.plans.loads import event_lines_with_quarantine, good_event_lines, good_song_docs, quarantine_event_lines
 from starmart.plans.star import fact_rows, source_star_inputs
-from starmart.schema import EVENT_QUARANTINE
+from starmart.plans.upsert import upsert_users
+from starmart.schema import CURRENT_USERS, EVENT_QUARANTINE
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 from tests.helpers import data_dir
@@ -77,3 +78,23 @@ def test_bad_lines_are_quarantined_once(spark):
     bag = lambda df: sorted(repr(tuple(r)) for r in df.collect())
     assert bag(good) == bag(good_event_lines(spark, SRC))
     assert bag(wh.read(EVENT_QUARANTINE)) == bag(quarantine_event_lines(spark, SRC))
+
+
+def test_users_are_merged_by_their_latest_event(spark):
+    """Late events change nothing, ties go to the new batch, and only the buckets of its users are rewritten."""
+    schema = "user_id int, ts long, session_id int, item_in_session int, first_name string, last_name string, gender string, level string"
+    event = lambda user, ts, item, level: (user, ts, 1, item, "Ann", "Lee", "F", level)
+    merge = lambda *rows: upsert_users(wh, spark.createDataFrame(list(rows), schema))
+    users = lambda: {r.user_id: r.level for r in wh.read(CURRENT_USERS).collect()}
+    wh = Warehouse.fresh(spark, "users")
+    wh.create([CURRENT_USERS])
+    merge(*[event(u, 100, 5, "free") for u in range(60)], event(0, 90, 9, "paid"), event(None, 999, 0, "paid"))
+    assert users() == dict.fromkeys(range(60), "free")
+    before = wh.manifest(CURRENT_USERS)["parts"]
+    batch = [event(1, 99, 9, "paid"), event(2, 100, 5, "paid"), event(3, 100, 6, "paid"), event(77, 1, 0, "paid"), event(4, 100, None, "paid")]
+    for _ in range(2):
+        assert merge(*batch) == 3
+        assert users() == dict.fromkeys(range(60), "free") | {2: "paid", 3: "paid", 77: "paid"}
+    after = wh.manifest(CURRENT_USERS)["parts"]
+    assert 1 <= sum(after[part] != before.get(part) for part in after) <= 3
+    assert merge(event(None, 1, 0, "paid")) == 0 and len(users()) == 61
