@@ -17,54 +17,53 @@ from starmart.llm.secret_scan import redacted, scan_secrets
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
 
-
 ANYWHERE = 3
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules; null and empty texts do. Repeated rows stay repeated."""
     return judge_quality(docs, read_table(spark, sf_dir, "labels"), with_row=True).where("kept").select("row.*")
 
 
-def with_row_keys(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a key of its own for every row (``_key``), as doc_id may be null or repeated.
-
-    The rows are stored with their keys, so that a task that runs again sees the same ones."""
-    folder = new_work_dir(spark, name)
-    docs.withColumn("_key", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop near-copies: one row of each group stays, that with the smallest doc_id."""
-    rows = with_row_keys(spark, docs, "near-rows")
-    groups = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"), new_work_dir(spark, "near"))
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col("_key").alias("key"))
-    first = rows.select("doc_id", "_key").join(groups, F.col("_key") == F.col("_row")).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.key"), F.col("_key") == F.col("key"), "left_semi").select(*docs.columns)
+    """Drop near-copies: one row of each group stays, that with the smallest doc_id. Texts without words stay.
+
+    As doc_id may be null or repeated, rows get keys of their own. They are stored with them, so that a task
+    that runs again sees the same ones."""
+    folder = new_work_dir(spark, "near-rows")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), new_work_dir(spark, "near"))
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key")
+    first = rows.join(groups, F.col("key") == F.col("_key")).groupBy("component_id").agg(F.min_by("key", order).alias("_first"))
+    return rows.join(first, F.col("key") == F.col("_first"), "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item of more than ANYWHERE words.
 
-    Shorter items, such as "Yes", stand in any text."""
-    rows = with_row_keys(spark, docs, "leak-rows")
-    found = find_leaks(rows.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    leaks = found.where(F.col("leaked") & (F.col("n_item_words") > ANYWHERE)).select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(leaks, F.col("_key") == F.col("_row"), "left_anti").select(*docs.columns)
+    Shorter items, such as "Yes", stand in any text. Equal texts contain the same items, so texts are told
+    apart by a hash, whatever their doc_id; null and empty texts stay."""
+    text_hash = F.xxhash64("row.text")
+    rows = docs.select(F.struct("*").alias("row"))
+    found = find_leaks(rows.select(text_hash.alias("doc_id"), "row.text"), read_table(spark, sf_dir, "benchmark"))
+    leaks = found.where(F.col("leaked") & (F.col("n_item_words") > ANYWHERE)).select(F.col("doc_id").alias("hash")).distinct()
+    return rows.join(leaks, text_hash == F.col("hash"), "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts; every document stays."""
-    found = scan_secrets(docs, with_row=True).select("row.*", F.col("secrets").alias("_secrets"))
-    text = redacted(F.col("text"), F.col("_secrets"))
-    shorter = F.length("text") - F.length(text)
-    return found.withColumns({"text": text, "n_chars": F.col("n_chars") - shorter}).select(*docs.columns)
+    """Replace credentials in the texts, and correct the column n_chars if there is one; every row stays."""
+    found = scan_secrets(docs, with_row=True)
+    text = redacted(F.col("row.text"), F.col("secrets"))
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.col("row.n_chars") - F.length("row.text") + F.length(text)
+    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in a training order with tempered source weights."""
+    """Put the documents in a training order with tempered source weights; every row is read at least once."""
     return mix_sources(docs, new_work_dir(spark, "mix"))
 
 
