@@ -153,9 +153,9 @@ def score_texts(docs: DataFrame, held_out, work_dir: str, vocabulary: str | None
     distinct word is scored once, and its score is looked up for every use.
 
     Word scores are written under ``work_dir``. At most ``common_words`` of them, the most frequent, are
-    broadcast; the other words of each document are joined. Returns one row per doc_id: held_out,
-    n_tokens, n_known, train_tokens, base_score, score. A null text is empty and has only its end;
-    rows that share a doc_id are added up; a null doc_id is an id like any other.
+    broadcast; the other words of each document are joined. Returns one row per row of ``docs``: doc_id,
+    held_out, n_tokens, n_known, train_tokens, base_score, score. A null text is empty and has only its
+    end. Rows with the same doc_id, or with none, are scored each on its own.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -203,14 +203,18 @@ def score_texts(docs: DataFrame, held_out, work_dir: str, vocabulary: str | None
             yield pa.RecordBatch.from_arrays([pa.array(out[k], t) for k, t in _PARTIAL.items()], names=list(_PARTIAL))
 
     partial = rows.mapInArrow(look_up, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, lattice double, rest array<binary>")
+    # each text gets a key, stored with its sums, so that a task that runs again sees the same one
+    partial.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work_dir}/sums")
+    partial = spark.read.parquet(f"{work_dir}/sums")
     # the sums travel on a row of their own, under a key with a blank in it, which no word has
-    own = F.struct(F.encode(F.concat(F.lit(" "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), "utf-8").alias("word"), *[F.col(c).alias(c) for c in ("n_tokens", "n_known", "base", "lattice")])
+    own = F.struct(F.encode(F.concat(F.lit(" "), F.col("row").cast("string")), "utf-8").alias("word"), *[F.col(c).alias(c) for c in ("n_tokens", "n_known", "base", "lattice")])
     zero = lambda w: F.struct(w.alias("word"), F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("lattice"))
-    single = partial.select("doc_id", "held_out", F.inline(F.concat(F.array(own), F.transform("rest", zero))))
+    single = partial.select("row", "doc_id", "held_out", F.inline(F.concat(F.array(own), F.transform("rest", zero))))
     rare = scored.select(F.col("word").alias("_word"), (F.col("n_train") > 0).cast("long").alias("_known"), F.col("base").alias("_base"), F.col("lattice").alias("_lattice"))
     joined = single.join(rare, F.col("word") == F.col("_word"), "left")
     add = lambda a, b, zero: F.sum(F.col(a) + F.coalesce(b, F.lit(zero)))
-    return joined.groupBy("doc_id").agg(
+    sums = joined.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
         F.max("held_out").alias("held_out"),
         F.sum("n_tokens").alias("n_tokens"),
         add("n_known", "_known", 0).alias("n_known"),
@@ -218,6 +222,7 @@ def score_texts(docs: DataFrame, held_out, work_dir: str, vocabulary: str | None
         add("base", "_base", 0.0).alias("base_score"),
         add("lattice", "_lattice", 0.0).alias("score"),
     )
+    return sums.drop("row")
 
 
 _PARTIAL = {

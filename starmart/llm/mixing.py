@@ -54,9 +54,9 @@ def choose_exponent(tokens: list[int], max_repeats: float, min_entropy: float |
     return least if min_entropy is None else max(least, bisect(lambda x: entropy(tempered(tokens, x)) < min_entropy))
 
 
-def _place(copy: int | Column) -> Column:
+def _place(copy: int | Column, row: str = "") -> Column:
     """Place of a document in the permutation for one copy, from 0 to CELLS * CELLS - 1."""
-    return F.pmod(F.xxhash64("doc_id", "text", F.lit(copy) if isinstance(copy, int) else copy), F.lit(CELLS * CELLS))
+    return F.pmod(F.xxhash64(f"{row}doc_id", f"{row}text", F.lit(copy) if isinstance(copy, int) else copy), F.lit(CELLS * CELLS))
 
 
 def mixing_plan(docs: DataFrame, work_dir: str, max_repeats: float, min_entropy: float | None, budget: int | None) -> DataFrame:
@@ -106,16 +106,17 @@ def mix_sources(docs: DataFrame, work_dir: str, max_repeats: float = 2.0, min_en
     columns of ``docs`` with weight, copy (from 0), block and position, one row per reading: every block
     holds the sources in their weights, and each copy of a source is a permutation of its own. A null
     source is a source of its own; a null or empty text counts no tokens and is read as often as its
-    source; repeated rows are read as often as each other.
+    source; repeated rows are read as often as each other; an empty table gives an empty order. Columns of
+    ``docs`` named like the new ones are replaced, so an order can be mixed again.
     """
     plan = mixing_plan(docs, work_dir, max_repeats, min_entropy, budget)
-    keyed = docs.withColumn("_key", F.coalesce("source", F.lit(NO_SOURCE)))
+    names = [c for c in docs.columns if c.lower() not in ("weight", "copy", "block", "position")]
+    keyed = docs.select(F.struct(*names).alias("row"), F.coalesce("source", F.lit(NO_SOURCE)).alias("_key"))
     rows = lookup_join(keyed, plan, "_key", "_source", how="inner")
-    copies = F.col("full") + F.when(_place(-1) < F.col("cut"), 1).otherwise(0)
+    copies = F.col("full") + F.when(_place(-1, "row.") < F.col("cut"), 1).otherwise(0)
     rows = rows.where(copies > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     length = F.when(F.col("copy") == F.col("full"), F.col("epochs") - F.col("full")).otherwise(1.0)
-    share = (F.col("copy") + length * _place(F.col("copy")) / (CELLS * CELLS)) / F.col("epochs")
-    names = [c for c in docs.columns if c not in ("weight", "copy", "block", "position")]
+    share = (F.col("copy") + length * _place(F.col("copy"), "row.") / (CELLS * CELLS)) / F.col("epochs")
     return rows.select(
-        *names, "weight", "copy", F.least(F.floor(share * BLOCKS), F.lit(BLOCKS - 1)).cast("int").alias("block"), F.xxhash64("doc_id", "copy", F.lit("position")).alias("position")
+        "row.*", "weight", "copy", F.least(F.floor(share * BLOCKS), F.lit(BLOCKS - 1)).cast("int").alias("block"), F.xxhash64("row.doc_id", "copy", F.lit("position")).alias("position")
     )

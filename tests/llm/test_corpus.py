@@ -10,11 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_group
 from starmart.llm.decontamination import find_leaks
 from starmart.llm.hashing import split_words
 from starmart.llm.lattice import forward, prefix_table, score_texts
-from starmart.llm.mixing import mix_sources
+from starmart.llm.mixing import BLOCKS, mix_sources
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.paragraphs import repeated_paragraphs, repeated_text
 from starmart.llm.queries import benchmark_leaks
@@ -207,3 +208,58 @@ def test_mix_reads_everything_within_the_limit(spark):
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), new_work_dir(spark, "t"), max_repeats=2.0)
     out = mixed.groupBy("source").agg(F.countDistinct("doc_id").alias("docs"), F.count("*").alias("readings")).collect()
     assert {r.source: (r.docs, r.readings) for r in out} == {"big": (600, 600), "small": (200, 400), None: (200, 400)}
+
+
+def test_rows_with_one_id_are_scored_apart(spark):
+    rows = [(1, "one two"), (1, "one two"), (1, "three"), (None, "four"), (None, None)]
+    out = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(False), new_work_dir(spark, "t"), common_words=1).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in out) == [(0, 1, 1), (0, 2, 2), (1, 2, 2), (1, 3, 3), (1, 3, 3)]
+
+
+def test_mix_against_plain_python(spark):
+    """Weights by brute force over exponents, whole epochs, and blocks that hold the sources in their weights."""
+    sizes = {"a": 1500, "b": 500, "c": 125}
+    rows = [(i, sentence(10), s, 9, 9) for s, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, full int, cut int")
+    once = mix_sources(docs, new_work_dir(spark, "t"), max_repeats=3.0)
+    assert once.columns == [*docs.columns, "weight", "copy", "block", "position"]
+    out = once.toPandas()
+    powers = lambda x: {s: n**x for s, n in sizes.items()}
+    ratio = lambda p: max(p[s] / n for s, n in sizes.items()) / min(p[s] / n for s, n in sizes.items())
+    best = next(p for p in (powers(k / 10_000) for k in range(10_001)) if ratio(p) <= 3)
+    readings = out.groupby("source").size()
+    for s, n in sizes.items():
+        weight = best[s] / sum(best.values())
+        assert math.isclose(out[out.source == s].weight.iloc[0], weight, rel_tol=1e-3)
+        assert abs(readings[s] / len(out) - weight) < 0.01
+        copies = out[out.source == s].groupby("doc_id")["copy"].agg(lambda c: sorted(c) == list(range(len(c))))
+        assert len(copies) == n and copies.all()
+    quarters = out.groupby(["source", out.block * 4 // BLOCKS]).size()
+    assert all(abs(quarters[s, q] / readings[s] - 0.25) < 0.08 for s in sizes for q in range(4))
+    again = mix_sources(once, new_work_dir(spark, "t"), max_repeats=3.0)
+    assert again.columns == once.columns and again.count() >= once.count()
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Each stage's decisions take effect, with odd rows and columns named like the stages' own."""
+    good, item = [sentence(80) for _ in range(12)], sentence(30)
+    secret = "password = hunter2hunter2"  # made up for the test
+    texts = [*good, good[0], variant(good[1], 1), f"{sentence(40)} {item} {sentence(40)}", f"{sentence(70)} {secret}", "too short", None, "", "again and again " * 40]
+    rows = [(i if i != 3 else None, t, "xy"[i % 2] if i % 5 else None, len(t or ""), i, i, i) for i, t in enumerate(texts)]
+    tables = {
+        "documents": (rows, "doc_id long, text string, source string, n_chars long, key int, _key int, hash int"),
+        "benchmark": ([(0, item), (1, "one"), (2, None)], "item_id long, text string"),
+        "labels": ([(i, 1, 0) for i in range(12)], "doc_id long, quality int, toxic int"),
+    }
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.columns == ["doc_id", "text", "source", "n_chars", "key", "_key", "hash", "weight", "copy", "block", "position"]
+    left = {r.key: r for r in out.collect()}
+    assert set(left) == {*range(12), 15}
+    assert all(left[i].text == good[i] and left[i].n_chars == len(good[i]) for i in range(12))
+    assert "hunter2" not in left[15].text and left[15].n_chars == len(left[15].text)
+    (tmp_path / "empty").mkdir()
+    for name, (_, schema) in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/empty/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
