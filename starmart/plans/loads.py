@@ -84,9 +84,11 @@ def good_event_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return good_rows(classify_event_lines(read_table(spark, source_dir, EVENT_JSON), paths), STAGING_EVENTS)
 
 
-def event_lines_with_quarantine(wh: Warehouse, event_json: DataFrame, json_paths: DataFrame) -> DataFrame:
+def event_lines_with_quarantine(wh: Warehouse, event_json: DataFrame, json_paths: DataFrame, *, with_file: bool = False) -> DataFrame:
     """The good event lines, after the bad ones were written to the quarantine table of ``wh``.
 
+    ``with_file`` adds the file that each came from as ``source_file``.
+
     Lines that are already there, from an earlier attempt at the same batch, are not added again.
     The parsed batch is checkpointed, so each line is parsed for both only once."""
     shared_dir(wh.spark)
@@ -94,7 +96,7 @@ def event_lines_with_quarantine(wh: Warehouse, event_json: DataFrame, json_paths
     wh.create([EVENT_QUARANTINE])
     new = event_quarantine(classified).join(wh.read(EVENT_QUARANTINE).select("object_key", "line_no"), ["object_key", "line_no"], "left_anti")
     wh.append(EVENT_QUARANTINE, new.select(*EVENT_QUARANTINE.names), check=False)
-    return good_rows(classified, STAGING_EVENTS)
+    return good_rows(classified, STAGING_EVENTS, ["object_key"] if with_file else []).withColumnRenamed("object_key", "source_file")
 
 
 def song_docs_with_quarantine(wh: Warehouse, song_json: DataFrame) -> DataFrame:

@@ -38,12 +38,14 @@ def fact_rows(
     """Fact rows without surrogate ids: one per (play, catalogue row with the play's exact title).
 
     ``open_titles`` adds the title of plays that the catalogue lacks, so that a stored fact can take their song later.
+    A column ``source_file`` of ``events`` is kept, so that a stored fact can give back what a file brought.
 
     The catalogue side is reduced to the three columns the fact needs before the join; the join
     broadcasts it only after measuring it, and otherwise salts hot titles.
     """
+    source = [c for c in events.columns if c == "source_file"]
     p = plays(events).select(
-        F.col("ts").alias("start_time"), "user_id", "level", "song", "session_id", "location", "user_agent"
+        F.col("ts").alias("start_time"), "user_id", "level", "song", "session_id", "location", "user_agent", *source
     )
     catalogue = songs.where(F.col("title").isNotNull()).select(
         F.col("title").alias("_title"), F.col("song_id").alias("_song_id"), F.col("artist_id").alias("_artist_id")
@@ -59,6 +61,7 @@ def fact_rows(
         "location",
         "user_agent",
         *([F.when(F.col("_title").isNull(), F.col("song")).alias("open_title")] if open_titles else []),
+        *source,
     )
 
 

@@ -111,6 +111,35 @@ def upsert_fact(wh: Warehouse, rows: DataFrame, *, max_broadcast_rows: int = DEF
     return prepared[1]
 
 
+def withdraw_file(wh: Warehouse, source_file: str) -> int:
+    """Take a file of the last upsert back out of the fact, in one commit. Returns how many of its rows go.
+
+    Rows that the upsert replaced come back with their ids, unless another file of the batch delivered the same
+    (session_id, start_time). All other rows of these days stay as they are. Doing so again changes nothing.
+    Further files of the same upsert can follow; once the table has changed otherwise, or replaced files were
+    removed, this raises ``ValueError``."""
+    resume_pending(wh)
+    manifest = wh.manifest(SONGPLAYS)
+    of_file = F.col("source_file").eqNullSafe(source_file)
+    gone = wh.read(SONGPLAYS, keep_partitions=True).where(of_file).select("play_date", *KEY)
+    days = {f"play_date={r[0]}": r[1] for r in gone.groupBy(F.col("play_date").cast("string")).count().collect()}  # one row per day at most
+    if not days:
+        return 0
+    replaced = manifest.get("replaced", {})
+    before = [f"{day}/{folder}" for day in days for folder in replaced.get(day, [])]
+    if not set(days) <= set(replaced) or not all(files.exists(wh.spark, f"{wh.path(SONGPLAYS)}/{name}") for name in before):
+        raise ValueError(f"{source_file} did not come with the last upsert, or what that replaced is gone")
+    old = wh.read_files(SONGPLAYS, before).drop("_file")
+    if not old.where(of_file).isEmpty():
+        raise ValueError(f"{source_file} was already in the fact before the last upsert")
+    now = wh.read(SONGPLAYS, keep_partitions=True, parts=set(days))
+    kept = now.where(~of_file)
+    back = old.join(gone.select(*KEY).distinct(), KEY, "left_semi").join(kept.select(*KEY).distinct(), KEY, "left_anti")
+    after = wh.prepare(SONGPLAYS, kept.unionByName(back.select(*kept.columns)), replace=set(days))
+    wh.publish(SONGPLAYS, after | {"replaced": replaced})
+    return sum(days.values())
+
+
 def upsert_by_key(wh: Warehouse, spec: TableSpec, rows: DataFrame, *, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> int:
     """Upsert the rows of a table stored in buckets by its key, in one commit. Returns the batch row count.
 

@@ -119,7 +119,10 @@ SONGPLAYS = TableSpec(
     ),
     key=("songplay_id",),
     partition_by=(PLAY_DATE,),
-    hidden=(Col("open_title", STRING),),  # the song a play names, while the catalogue has no such title
+    hidden=(
+        Col("open_title", STRING),  # the song a play names, while the catalogue has no such title
+        Col("source_file", STRING),  # the raw file that delivered the play, if an upsert was told
+    ),
 )
 
 USERS = TableSpec(

@@ -115,8 +115,8 @@ def classify(df: DataFrame, text_col: str, spec: TableSpec, paths: Sequence[str]
     return extracted.select(F.inline(F.array(row)))
 
 
-def good_rows(classified: DataFrame, spec: TableSpec) -> DataFrame:
-    return classified.where(F.col("_reason").isNull()).select(*spec.names)
+def good_rows(classified: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    return classified.where(F.col("_reason").isNull()).select(*spec.names, *keep)
 
 
 def bad_rows(classified: DataFrame, keep: Sequence[str], text_name: str) -> DataFrame:

@@ -151,7 +151,8 @@ class Warehouse:
         self.create(ALL_TABLES)
 
     def manifest(self, spec: TableSpec) -> dict:
-        """``serial``, the number of writes so far, and ``parts``, the live write folders of each partition."""
+        """``serial``, the number of writes so far, ``parts``, the live write folders of each partition, and
+        ``replaced``, the folders of the partitions that the last write replaced."""
         marker = f"{self.path(spec)}/MANIFEST"
         return json.loads(files.read_marker(self.spark, marker)) if files.exists(self.spark, marker) else {"serial": 0, "parts": {}}
 
@@ -176,7 +177,7 @@ class Warehouse:
             rows.write.parquet(f"{root}/{folder}")
             new = [""]
         self._made |= {f"{spec.name}/{root.rsplit('/', 1)[-1]}/{_entry(part, folder)}" for part in new}
-        return {"serial": before["serial"] + 1, "parts": parts | {part: [*parts.get(part, []), folder] for part in new}}
+        return {"serial": before["serial"] + 1, "parts": parts | {part: [*parts.get(part, []), folder] for part in new}, "replaced": {part: before["parts"].get(part, []) for part in replace}}
 
     def _left(self, root: str, part: str, live: list[str], without: Collection[str]) -> list[str]:
         """The live folders and files of a partition without some files; a folder that loses one is listed by file."""

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from starmart.plans import builds
 from starmart.plans.loads import event_lines_with_quarantine, good_event_lines, good_song_docs, quarantine_event_lines
 from starmart.plans.star import fact_rows, source_star_inputs
-from starmart.plans.upsert import upsert_users
-from starmart.schema import CURRENT_USERS, EVENT_QUARANTINE
+from starmart.plans.upsert import append_fact, upsert_fact, upsert_users, withdraw_file
+from starmart.schema import CURRENT_USERS, EVENT_QUARANTINE, SONGPLAYS
 from starmart.sources.tables import read_table
 from starmart.sources.warehouse import Warehouse
 from tests.helpers import data_dir
 
 SRC = data_dir("sf0.001")
+DAY = 86_400_000
 
 
 def key(r):
@@ -98,3 +99,48 @@ def test_users_are_merged_by_their_latest_event(spark):
     after = wh.manifest(CURRENT_USERS)["parts"]
     assert 1 <= sum(after[part] != before.get(part) for part in after) <= 3
     assert merge(event(None, 1, 0, "paid")) == 0 and len(users()) == 61
+
+
+def test_withdraw_a_file(spark, tmp_path):
+    """Three files, the second with plays of its own, plays of the third file, and changed old plays."""
+    play = lambda session, ts, level, file=None: (ts, 7, level, None, None, session, "here", "app", None, file)
+    columns = "start_time long, user_id int, level string, song_id string, artist_id string, session_id int, location string, user_agent string, open_title string, source_file string"
+    old = [play(1, 5, "free"), play(1, 5, "free"), play(2, DAY, "free"), play(3, DAY, "free"), play(4, 9, "free"), play(9, 8 * DAY, "free")]
+    files = {
+        "a": [play(4, 9, "paid", "a")],
+        "b": [play(1, 5, "paid", "b"), play(2, DAY, "paid", "b"), play(3, DAY, "free", "b"), play(5, 3 * DAY, "paid", "b")],
+        "c": [play(2, DAY, "paid", "c"), play(2, DAY, "paid", "c"), play(6, DAY, "paid", "c")],
+    }
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create([SONGPLAYS])
+    append_fact(wh, spark.createDataFrame(old, columns))
+    before = wh.read(SONGPLAYS).collect()
+    upsert_fact(wh, spark.createDataFrame(sum(files.values(), []), columns))
+    left = dict(files)
+    for name in ("b", "c", "a"):
+        stored = {r.songplay_id: r for r in wh.read(SONGPLAYS).collect()}
+        assert withdraw_file(wh, name) == len(left.pop(name))
+        batch = [tuple(r[:8]) for rows in left.values() for r in rows]
+        keys = {(r[5], r[0]) for r in batch}
+        rows = wh.read(SONGPLAYS).collect()
+        assert sorted(map(repr, map(cols, rows))) == sorted(map(repr, batch + [r[:8] for r in old if (r[5], r[0]) not in keys]))
+        assert len({r.songplay_id for r in rows}) == len(rows) and all(stored.get(r.songplay_id, r) == r for r in rows)
+        serial = wh.manifest(SONGPLAYS)["serial"]
+        assert withdraw_file(wh, name) == 0 and wh.manifest(SONGPLAYS)["serial"] == serial
+    assert sorted(rows) == sorted(before)
+    upsert_fact(wh, spark.createDataFrame(files["a"], columns))
+    upsert_fact(wh, spark.createDataFrame(files["c"], columns))
+    with pytest.raises(ValueError):
+        withdraw_file(wh, "a")
+
+
+def test_withdraw_event_file(spark):
+    """The same as if the first file had never come."""
+    first = read_table(spark, SRC, "event_json").agg({"object_key": "min"}).first()[0]
+    events, songs = source_star_inputs(spark, SRC)
+    lines = read_table(spark, SRC, "event_json").where(F.col("object_key") != first)
+    wh = Warehouse.fresh(spark, "without-file")
+    batch = fact_rows(event_lines_with_quarantine(wh, lines, read_table(spark, SRC, "json_paths")), songs.unionByName(good_song_docs(spark, SRC))).collect()
+    keys = {key(r) for r in batch}
+    old = fact_rows(events, songs).collect()
+    check(builds.withdraw_event_file(spark, SRC), sorted([tuple(r) for r in old if key(r) not in keys] + [tuple(r) for r in batch], key=repr), len(old))
