@@ -16,7 +16,7 @@ from starmart.llm.decontamination import find_leaks
 from starmart.llm.hashing import split_words
 from starmart.llm.lattice import forward, prefix_table, score_texts
 from starmart.llm.mixing import BLOCKS, mix_sources
-from starmart.llm.near_duplicates import near_duplicates
+from starmart.llm.near_duplicates import full_sets, near_duplicates, sketches
 from starmart.llm.paragraphs import repeated_paragraphs, repeated_text
 from starmart.llm.queries import benchmark_leaks
 from starmart.llm.repeated_strings import remove_repeated
@@ -240,6 +240,21 @@ def test_mix_against_plain_python(spark):
     assert again.columns == once.columns and again.count() >= once.count()
 
 
+def test_full_sets_leave_texts_in_place(spark):
+    docs = spark.createDataFrame([(i if i else None, sentence(9)) for i in range(40)], "doc_id long, text string")
+    known = sketches(docs, 3).select("doc_id", "digest")
+    wanted = known.where("doc_id is null or doc_id % 4 = 0")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were many
+    try:
+        for most in (100, 3):
+            sets = full_sets(docs, wanted, 3, max_broadcast_rows=most)
+            assert "SortMergeJoin" not in sets._jdf.queryExecution().executedPlan().toString()
+            assert {bytes(r.digest) for r in sets.collect()} == {bytes(r.digest) for r in wanted.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_whole_pipeline(spark, tmp_path):
     """Each stage's decisions take effect, with odd rows and columns named like the stages' own."""
     good, item = [sentence(80) for _ in range(12)], sentence(30)

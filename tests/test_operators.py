@@ -1,12 +1,13 @@
 """Operators against brute-force versions on small generated rows."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import bipartite_components, pagerank
-from starmart.operators.identity import assign_identity
+from starmart.operators.identity import assign_identity, stable_copy
 from starmart.operators.joins import lookup_join
 from starmart.operators.sequence import gap_sessions, value_runs
 from starmart.plans.star import fact_rows, source_star_inputs
@@ -33,6 +34,18 @@ def test_salted_join_equals_broadcast_join(spark):
     assert a.count() == 200 * 2 + 100 + 1  # hot rows fan out to two matches; NULL key kept once
 
 
+def test_stored_copies_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = shuffles()
+    copy = stable_copy(spark.range(1000).repartition(5, "id"))
+    for _ in range(50):  # files are removed in the background
+        if shuffles() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= before and copy.count() == 1000
+
+
 def test_fact_rows_same_either_join_strategy(spark):
     events, songs = source_star_inputs(spark, data_dir("sf0.001"))
     assert bag(fact_rows(events, songs)) == bag(fact_rows(events, songs, max_broadcast_rows=0))
