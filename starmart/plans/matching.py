@@ -6,14 +6,18 @@ of their first few pieces in any common order, so titles meet by these only; wit
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.identity import stable_copy
 from starmart.operators.joins import lookup_join
 from starmart.plans.catalogue import unmatched
 from starmart.sources.tables import EVENT_LOG, SONG_RECORDS, read_table
 
 SIMILAR = 60  # percent
+SIZE_STEP = 1.2  # sets whose sizes differ by less are in one class of size
 
 
 def compared_form(title: str | Column) -> Column:
@@ -35,30 +39,50 @@ def rarest_first(forms: DataFrame) -> DataFrame:
     return lookup_join(each, counts, "piece", "_piece", "inner").groupBy("form").agg(F.transform(ordered, lambda x: x["piece"]).alias("pieces"))
 
 
-def similar_forms(wanted: DataFrame, known: DataFrame, percent: int = SIMILAR) -> DataFrame:
-    """(wanted, known, similarity) of all pairs whose shared pieces are ``percent`` percent of all theirs or more.
+def possible_pairs(wanted: DataFrame, known: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
+    """(wanted, known) of all pairs that can be similar, told by their sizes, first pieces and parities.
 
-    Both inputs have distinct values in ``form``."""
-    ordered = rarest_first(wanted.union(known).distinct())
+    Sets meet by a first piece and the known one's class of size, so a common piece has many short lists. Each
+    set has a bit per cell that tells whether it has an odd number of pieces there. Every bit that two sets do
+    not share is a piece that only one of them has, so most pairs are told apart without their pieces."""
     size = F.size("pieces")
+    odd = "aggregate(pieces, 0L, (bits, x) -> bits ^ if(xxhash64(x) & 3 = {}, shiftleft(1L, cast(shiftright(xxhash64(x), 2) & 63 as int)), 0L))"
     first = F.slice("pieces", 1, size - F.ceil(size * percent / 100).cast("int") + 1)
-    side = lambda forms, name: forms.join(ordered, "form").select(
-        F.col("form").alias(name), F.col("pieces").alias(f"{name}_pieces"), size.alias(f"{name}_size"), F.posexplode(first).alias(f"{name}_at", f"{name}_piece")
+    marked = ordered.select("form", size.alias("size"), first.alias("first"), *[F.expr(odd.format(i)).alias(f"odd{i}") for i in range(4)])
+    side = lambda forms, name: forms.join(marked, "form").select(
+        F.col("form").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in marked.columns if c not in ("form", "first")], F.posexplode("first").alias(f"{name}_at", f"{name}_piece")
     )
+    size_class = lambda n: F.floor(F.log(n) / math.log(SIZE_STEP)).cast("int")
     a, b = side(wanted, "wanted"), side(known, "known")
+    low, high = F.ceil(F.col("wanted_size") * percent / 100), F.floor(F.col("wanted_size") * 100 / percent)
+    a = a.withColumn("wanted_class", F.explode(F.sequence(size_class(low), size_class(high))))
+    b = b.withColumn("known_class", size_class(F.col("known_size")))
     # the first piece that two sets share has all others behind it
     rest = F.least(F.col("wanted_size") - F.col("wanted_at"), F.col("known_size") - F.col("known_at"))
-    enough = (100 + percent) * rest >= percent * (F.col("wanted_size") + F.col("known_size"))
+    both = F.col("wanted_size") + F.col("known_size")
+    apart = sum((F.bit_count(F.col(f"wanted_odd{i}").bitwiseXOR(F.col(f"known_odd{i}"))) for i in range(4)), F.lit(0))
+    near = ((100 + percent) * rest >= percent * both) & ((100 + percent) * apart <= (100 - percent) * both)
+    met = (F.col("wanted_piece") == F.col("known_piece")) & (F.col("wanted_class") == F.col("known_class"))
+    return a.join(b, met & near).select("wanted", "known").distinct()
+
+
+def similar_forms(wanted: DataFrame, known: DataFrame, percent: int = SIMILAR) -> DataFrame:
+    """(wanted, known, similarity) of all pairs whose shared pieces are ``percent`` percent of all theirs or more.
+
+    Both inputs have distinct values in ``form``."""
+    ordered = stable_copy(rarest_first(wanted.union(known).distinct()))
+    pairs = possible_pairs(wanted, known, ordered, percent)
+    for name in ("wanted", "known"):
+        pairs = pairs.join(ordered.select(F.col("form").alias(name), F.col("pieces").alias(f"{name}_pieces")), name)
     shared = F.size(F.array_intersect("wanted_pieces", "known_pieces"))
-    every = F.col("wanted_size") + F.col("known_size") - shared
-    pairs = a.join(b, (F.col("wanted_piece") == F.col("known_piece")) & enough)
-    return pairs.where(100 * shared >= percent * every).select("wanted", "known", (shared / every).alias("similarity")).distinct()
+    every = F.size("wanted_pieces") + F.size("known_pieces") - shared
+    return pairs.where(100 * shared >= percent * every).select("wanted", "known", (shared / every).alias("similarity"))
 
 
 def suggest_titles(missed: DataFrame, titles: DataFrame) -> DataFrame:
     """(song, title, similarity, plays) for ``missed`` (song, plays) and distinct catalogue ``titles`` (title)."""
-    songs = missed.where("song is not null").select("song", "plays", compared_form("song").alias("wanted"))
-    titles = titles.select("title", compared_form("title").alias("known"))
+    songs = stable_copy(missed.where("song is not null").select("song", "plays", compared_form("song").alias("wanted")))
+    titles = stable_copy(titles.select("title", compared_form("title").alias("known")))
     form = lambda table, name: table.select(F.col(name).alias("form")).distinct()
     found = similar_forms(form(songs, "wanted"), form(titles, "known"))
     return found.join(songs, "wanted").join(titles, "known").select("song", "title", "similarity", "plays")

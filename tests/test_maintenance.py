@@ -178,3 +178,18 @@ def test_peak_streams(spark):
     want = peaks_by_hand([p for p in plays if p[2] is None or not math.isnan(p[2])], 1)
     assert {(r.event_date.toordinal() - 719163): (r.peak_streams, r.peak_ts) for r in got} == want and {20, 21} <= set(want)
     assert concurrency.peak_streams(spark.createDataFrame(rows[:0], "session_id int, item_in_session int, page string, ts bigint, length double")).select(F.col("event_date")).collect() == []
+
+
+def test_few_titles_are_compared_in_full(spark):
+    """Titles made of the same few syllables share many pieces; still, few pairs are left to compare."""
+    pick = random.Random(3)
+    syllables = ["ka", "mo", "tri", "shu", "lea", "bro"]
+    title = lambda: "  " + " ".join("".join(pick.choice(syllables) for _ in range(pick.randint(1, 4))) for _ in range(3)) + "  "
+    wanted, known = ({title() for _ in range(300)} for _ in range(2))
+    parts = {t: {t[i : i + 3] for i in range(len(t) - 2)} for t in wanted | known}
+    similar = {(a, b) for a in wanted for b in known if 10 * len(parts[a] & parts[b]) >= 6 * len(parts[a] | parts[b])}
+    table = lambda forms: spark.createDataFrame([(f,) for f in sorted(forms)], "form string")
+    ordered = matching.rarest_first(table(wanted | known))
+    possible = {tuple(r) for r in matching.possible_pairs(table(wanted), table(known), ordered, 60).collect()}
+    assert similar and similar <= possible and len(possible) < len(wanted) * len(known) / 10
+    assert {(r.wanted, r.known) for r in matching.similar_forms(table(wanted), table(known)).collect()} == similar
