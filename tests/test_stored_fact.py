@@ -4,7 +4,7 @@ import pytest
 
 from starmart.operators.joins import lookup_in_place
 from starmart.plans.star import fact_rows
-from starmart.plans.upsert import KEY, append_fact, rows_kept, upsert_fact
+from starmart.plans.upsert import KEY, append_fact, attach_songs, rows_kept, stored_rows, upsert_fact
 from starmart.schema import SONGPLAYS
 from starmart.sources.warehouse import Warehouse
 
@@ -51,3 +51,25 @@ def test_lookup_in_parts_keeps_every_row(spark):
     right = spark.createDataFrame([(str(i % 5), i) for i in range(20)], "_k string, v int")
     want = left.join(right, left.k == right._k, "left")
     assert bag(lookup_in_place(left, right, "k", "_k", max_broadcast_rows=3)) == bag(want)
+
+
+def test_a_play_is_stored_once(spark, tmp_path):
+    """However many songs share its title; readers see a row with its own id for each song."""
+    events, songs = spark.createDataFrame(PLAYS, EVENTS), spark.createDataFrame(CATALOGUE, SONGS)
+    names = [c for c in SONGPLAYS.names if c != "songplay_id"]
+    want = bag(fact_rows(events, songs).select(*names))
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create([SONGPLAYS])
+    assert append_fact(wh, stored_rows(wh, events, songs), in_order=True) == 340
+    for start in (0, 340):
+        fact, stored = wh.read(SONGPLAYS), wh.read(SONGPLAYS, keep_partitions=True)
+        assert stored.count() == 40 and wh.counts([SONGPLAYS]).first().n_rows == 340
+        assert bag(fact.select(*names)) == want
+        assert sorted(r[0] for r in fact.select("songplay_id").collect()) == list(range(start, start + 340))
+        if not start:
+            assert upsert_fact(wh, stored_rows(wh, events, songs), in_order=True) == 340
+    # ten plays of a title that was missing get four songs each, in two stored rows
+    assert attach_songs(wh, spark.createDataFrame([("Lu", f"L{i}", "A") for i in range(4)], SONGS)) > 0
+    assert wh.read(SONGPLAYS, keep_partitions=True).count() == 50
+    ids = [r[0] for r in wh.read(SONGPLAYS).select("songplay_id").collect()]
+    assert len(ids) == len(set(ids)) == 340 + 30 and wh.read(SONGPLAYS).where("song_id like 'L%'").count() == 40
