@@ -138,6 +138,12 @@ def test_orphans(spark):
     assert got == want and {c for c, _ in got} >= {"song_id", "start_time"}
 
 
+def test_repeated_ids(spark):
+    rows = [(0, 5), (4, None), (4, 1), (5, None), (999_998, 4), (1_000_001, 3), (2_000_000, None)]
+    got = audits.repeated_ids(spark.createDataFrame(rows, "songplay_id long, copies int")).collect()
+    assert {tuple(r) for r in got} == {(4, 3), (1_000_001, 2)}
+
+
 def test_suggested_titles(spark):
     pick = random.Random(2)
     make = lambda: " ".join("".join(pick.choice("aábc") for _ in range(pick.randint(1, 4))) for _ in range(pick.randint(0, 4)))
