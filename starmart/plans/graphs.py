@@ -7,16 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import bipartite_components, pagerank
+from starmart.operators.joins import lookup_join
 from starmart.operators.sequence import mark_runs
 from starmart.plans.activity import events_once, is_play
-from starmart.plans.star import fact_rows, source_star_inputs
+from starmart.plans.star import named_plays, source_star_inputs, titled_songs
 from starmart.sources.tables import EVENT_LOG, read_table
 
 
-def coplay_components(fact: DataFrame) -> DataFrame:
-    """Artists linked when one session has fact rows for both, grouped into connected components."""
-    edges = fact.where(F.col("artist_id").isNotNull()).select("artist_id", "session_id")
-    comp = bipartite_components(edges, "artist_id", "session_id")
+def coplay_components(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Artists linked when one session has fact rows for both, grouped into connected components.
+
+    A play has a fact row for every artist of its title, so these are linked wherever the title was played. A
+    session is then linked to the least artist of each title only, and not to all of them."""
+    plays = named_plays(events).where("song is not null and session_id is not null").select("song", "session_id").distinct()
+    played = plays.select(F.col("song").alias("_song")).distinct()
+    artists = titled_songs(songs).where("_artist_id is not null").join(played, F.col("_title") == F.col("_song"), "left_semi")
+    first = artists.groupBy("_title").agg(F.min("_artist_id").alias("artist_id"))
+    in_session = lookup_join(plays, first, "song", "_title", "inner")
+    group = lambda kind, c: F.struct(F.lit(kind).alias("kind"), F.col(c).cast("string").alias("name")).alias("group")
+    edges = in_session.select("artist_id", group("session", "session_id")).union(artists.select("_artist_id", group("title", "_title")))
+    comp = bipartite_components(edges, "artist_id", "group")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("artist_id", "component", "size")
 
@@ -45,7 +55,7 @@ def transition_rank(event_log: DataFrame, *, damping: float = 0.85, tol: float =
 
 def artist_coplay_components(spark: SparkSession, source_dir: str) -> DataFrame:
     events, songs = source_star_inputs(spark, source_dir)
-    return coplay_components(fact_rows(events, songs))
+    return coplay_components(events, songs)
 
 
 def song_transition_rank(spark: SparkSession, source_dir: str) -> DataFrame:

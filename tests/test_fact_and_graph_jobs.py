@@ -62,3 +62,15 @@ def test_transition_rank_matches_power_iteration(spark):
     got = {x.song: x.rank for x in graphs.song_transition_rank(spark, SRC).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[v] - r[idx[v]]) for v in nodes) < 1e-9
+
+
+def test_sessions_are_linked_to_titles_not_to_all_their_artists(spark, monkeypatch):
+    """Twenty artists share a title that thirty sessions play: fifty links, not six hundred."""
+    plays = [("NextSong", s, 1, "free", "Ko", s, "L", "U") for s in range(30)] + [("NextSong", 99, 1, "free", "Pe", 99, "L", "U")]
+    events = spark.createDataFrame(plays, "page string, ts long, user_id int, level string, song string, session_id int, location string, user_agent string")
+    songs = spark.createDataFrame([*[("Ko", "S", f"A{i:02}") for i in range(20)], ("Ko", "S", None), ("Pe", "S", "B"), ("Mo", "S", "C")], "title string, song_id string, artist_id string")
+    real, seen = graphs.bipartite_components, []
+    monkeypatch.setattr(graphs, "bipartite_components", lambda edges, *names: seen.append(edges.count()) or real(edges, *names))
+    got = {tuple(r) for r in graphs.coplay_components(events, songs).collect()}
+    assert got == {(f"A{i:02}", "A00", 20) for i in range(20)} | {("B", "B", 1)}
+    assert seen == [30 + 20 + 2]
