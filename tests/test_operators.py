@@ -4,6 +4,7 @@ import random
 import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import bipartite_components, pagerank
@@ -159,6 +160,13 @@ def test_pagerank_matches_dense_power_iteration(spark):
         assert abs(got[v] - r[idx[v]]) < 1e-10
 
 
+def test_pagerank_sends_no_ranks_through_the_driver(spark, monkeypatch):
+    real = F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: pytest.fail("ranks are broadcast") if "rank" in df.columns else real(df))
+    ranks = pagerank(spark.range(3).toDF("node"), spark.createDataFrame([(0, 1, 1.0), (1, 0, 1.0)], "src long, dst long, weight double"), tol=1e-3)
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
+
+
 def test_append_by_position_and_by_name(spark):
     from starmart.schema import ARTISTS
     from starmart.sources.warehouse import Warehouse
