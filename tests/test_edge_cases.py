@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from starmart.functions.text import convert_text
 from starmart.operators.graph import connected_components
-from starmart.plans.reports import artist_days
+from starmart.plans.reports import artist_days, artist_days_of_plays
+from starmart.plans.star import fact_rows
 from starmart.plans.upsert import pending, prepare_upsert, upsert_fact
 from starmart.schema import SONGPLAYS, SONGS, STAGING_SONGS
 from starmart.sources.json_records import classify, key_paths
@@ -87,3 +88,17 @@ def test_artist_days(spark, play):
     day = dt.datetime.fromtimestamp(1_790_000_000, dt.timezone.utc).date()
     assert tuple(row) == (day, "x", 3, 1)
     assert artist_days(fact.where(F.lit(False))).collect() == []
+
+
+def test_artist_days_do_not_move_a_row_for_each_song(spark):
+    day = 86_400_000
+    events = [("NextSong", i * day // 9, i % 4 or None, "free", ["Ko", "Pe", None, "Lu", "Mo"][i % 5], i, "L", "U") for i in range(-40, 80)]
+    events = spark.createDataFrame(events, "page string, ts long, user_id int, level string, song string, session_id int, location string, user_agent string")
+    songs = [*[("Ko", f"S{i}", f"A{i % 9}") for i in range(30)], ("Pe", "S", "A1"), ("Pe", "S", "A1"), ("Lu", "S", "a1"), ("Mo", "S", None)]
+    songs = spark.createDataFrame(songs, "title string, song_id string, artist_id string")
+    want = sorted(map(tuple, artist_days(fact_rows(events, songs)).collect()))
+    for most in (1000, 1):
+        found = artist_days_of_plays(events, songs, max_rows=most)
+        assert sorted(map(tuple, found.collect())) == want
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(play_date" in plan and "user_id" not in "".join(line for line in plan.splitlines() if "hashpartitioning" in line)
