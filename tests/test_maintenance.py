@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.plans import audits, builds, concurrency, erasure, matching
 from starmart.plans.loads import good_song_docs
 from starmart.plans.star import dim_artists, dim_songs, fact_rows, source_star_inputs
-from starmart.plans.upsert import append_fact, attach_songs, upsert_fact
+from starmart.plans.upsert import append_fact, attach_songs, stored_rows, upsert_fact
 from starmart.schema import SONGPLAYS, STAGING_EVENTS, USERS
 from starmart.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, data_dir, duckdb_rows
@@ -138,6 +138,19 @@ def test_orphans(spark):
     assert got == want and {c for c, _ in got} >= {"song_id", "start_time"}
 
 
+def test_values_are_counted_as_plays_are_stored(spark, tmp_path):
+    """Ten plays of a title with thirty songs are ten rows to count, not three hundred."""
+    events = [("NextSong", i, i % 2, "free", "Ko" if i % 2 else "Pe", i, "L", "U") for i in range(20)]
+    events = spark.createDataFrame(events, "page string, ts long, user_id int, level string, song string, session_id int, location string, user_agent string")
+    songs = spark.createDataFrame([*[("Ko", f"S{i}", "A") for i in range(30)], ("Pe", "S0", None)], "title string, song_id string, artist_id string")
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create([SONGPLAYS])
+    append_fact(wh, stored_rows(wh, events, songs), in_order=True)
+    held = audits.held_values(wh, ["user_id", "song_id", "artist_id"])
+    want = {("user_id", "1"): 300, ("user_id", "0"): 10, ("artist_id", "A"): 300, ("song_id", "S0"): 20} | {("song_id", f"S{i}"): 10 for i in range(1, 30)}
+    assert {(r.column_name, r.key_value): r.n_rows for r in held.collect()} == want
+
+
 def test_repeated_ids(spark):
     rows = [(0, 5), (4, None), (4, 1), (5, None), (999_998, 4), (1_000_001, 3), (2_000_000, None)]
     got = audits.repeated_ids(spark.createDataFrame(rows, "songplay_id long, copies int")).collect()
